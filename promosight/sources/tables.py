@@ -128,7 +128,8 @@ def bind_columns(df: DataFrame, table: str, cast_mode: str = "strict") -> DataFr
     failing, which is what a curated load wants before it validates rows.
     """
     schema = SCHEMAS[table]
-    present = {c.lower(): c for c in df.columns}
+    types = {f.name: f.dataType for f in df.schema.fields}
+    present = {c.lower(): c for c in types}
     missing = [c for c in REQUIRED[table] if c.lower() not in present]
     if missing:
         raise MissingColumnError(f"{table}: missing required column(s) {', '.join(missing)}")
@@ -139,9 +140,9 @@ def bind_columns(df: DataFrame, table: str, cast_mode: str = "strict") -> DataFr
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
             continue
         col = F.col(f"`{source}`")
-        if df.schema[source].dataType != field.dataType:
+        if types[source] != field.dataType:
             col = col.try_cast(field.dataType) if cast_mode == "try" else col.cast(field.dataType)
-        cols.append(col.alias(field.name))
+        cols.append(col.alias(field.name) if source != field.name or types[source] != field.dataType else col)
     return df.select(cols)
 
 
