@@ -128,3 +128,59 @@ def customer_features(purchases: DataFrame, customers: DataFrame, deduplicate: b
                                        "baseline_margin", "snapshot_date")
     features = features.join(customer_dimension(customers), "customer_id", "left")
     return encode_attributes(features).select(*FEATURE_COLUMNS)
+
+
+# Reference SQL (DuckDB) for the customer feature table.
+def _canon(col, values):
+    whens = " ".join(f"WHEN '{v.lower()}' THEN '{v}'" for v in values)
+    return f"CASE lower(trim({col})) {whens} END"
+
+
+def _code(col, values, start=1):
+    whens = " ".join(f"WHEN '{v}' THEN {i + start}" for i, v in enumerate(values))
+    return f"(CASE {col} {whens} END)::INTEGER"
+
+
+_DATE = ("CASE WHEN regexp_full_match(substr(transaction_date, 1, 10), '\\d{4}-\\d{2}-\\d{2}') "
+         "THEN try_strptime(substr(transaction_date, 1, 10), '%Y-%m-%d')::DATE END")
+
+BUILD_CUSTOMER_FEATURES_SQL = f"""WITH p AS (SELECT DISTINCT * FROM purchases),
+d AS (SELECT *, {_DATE} AS pd FROM p),
+s AS (SELECT avg(margin) FILTER (WHERE NOT is_promotional) AS baseline, max(pd) AS snap FROM d),
+a AS (SELECT customer_id, count(*) AS total_transactions, coalesce(sum(revenue), 0) AS total_revenue,
+             avg(revenue) AS avg_order_value, avg(margin) AS avg_margin, avg(discount_pct) AS avg_discount_pct,
+             max(discount_pct) AS max_discount_pct, count(*) FILTER (WHERE is_promotional) AS promo_transactions,
+             count(*) FILTER (WHERE purchased_at_full_price) AS full_price_transactions,
+             avg(days_since_last_purchase) AS avg_days_between_purchases,
+             avg(campaign_exposure_count) AS avg_campaign_exposure,
+             max(campaign_exposure_count) AS max_campaign_exposure, max(pd) AS last_d, min(pd) AS first_d
+      FROM d WHERE customer_id IS NOT NULL GROUP BY customer_id),
+r AS (SELECT a.*, round_even(promo_transactions / total_transactions * 10000, 0) / 10000 AS promo_dependency_ratio,
+             round_even(full_price_transactions / total_transactions * 10000, 0) / 10000 AS full_price_rate,
+             round_even(CASE WHEN s.baseline IS NULL OR s.baseline = 0 THEN NULL
+                             ELSE least(greatest(1 - avg_margin / s.baseline, 0), 1) END * 10000, 0) / 10000
+                 AS margin_erosion_ratio,
+             date_diff('day', first_d, last_d)::INTEGER AS customer_lifetime_days,
+             round_even(total_transactions / CASE WHEN last_d IS NULL THEN NULL
+                        ELSE greatest(date_diff('day', first_d, last_d) / 30.0, 1) END * 10000, 0) / 10000
+                 AS purchase_frequency,
+             date_diff('day', last_d, s.snap)::INTEGER AS recency_days
+      FROM a CROSS JOIN s),
+c AS (SELECT customer_id, CASE WHEN age BETWEEN 18 AND 120 THEN age END AS age, gender,
+             {_canon('city_tier', CITY_TIERS)} AS city_tier, {_canon('segment', SEGMENTS)} AS segment,
+             price_sensitivity_score, {_canon('loyalty_tier', LOYALTY_TIERS)} AS loyalty_tier,
+             {_canon('preferred_channel', CHANNELS)} AS preferred_channel, discount_affinity_label FROM customers)
+SELECT r.customer_id, total_transactions::BIGINT AS total_transactions, total_revenue, avg_order_value, avg_margin,
+       avg_discount_pct, max_discount_pct, promo_transactions::BIGINT AS promo_transactions,
+       full_price_transactions::BIGINT AS full_price_transactions, avg_days_between_purchases,
+       avg_campaign_exposure, max_campaign_exposure::INTEGER AS max_campaign_exposure, promo_dependency_ratio,
+       full_price_rate, margin_erosion_ratio, customer_lifetime_days, purchase_frequency, recency_days,
+       round_even((0.5 * promo_dependency_ratio + 0.5 * (avg_discount_pct / 100)) * 10000, 0) / 10000
+           AS discount_hunger_score,
+       c.age, c.gender, c.city_tier, c.segment, c.price_sensitivity_score, c.loyalty_tier, c.preferred_channel,
+       c.discount_affinity_label,
+       {_code('c.city_tier', CITY_TIERS)} AS city_tier_enc, {_code('c.segment', SEGMENTS)} AS segment_enc,
+       {_code('c.loyalty_tier', LOYALTY_TIERS)} AS loyalty_tier_enc,
+       {_code('c.preferred_channel', CHANNELS)} AS channel_enc,
+       {_code('c.discount_affinity_label', AFFINITY_LABELS, 0)} AS affinity_encoded
+FROM r LEFT JOIN c USING (customer_id)"""
