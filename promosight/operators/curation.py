@@ -86,3 +86,35 @@ def split_valid_dimension(rows: DataFrame, key: str) -> tuple[DataFrame, DataFra
               .when(F.col("_repeated"), F.lit("repeated_key")))
     flagged = flagged.withColumn("reason", reason).drop("_repeated")
     return flagged.where(F.col("reason").isNull()).drop("reason"), flagged.where(F.col("reason").isNotNull())
+
+
+# Reference SQL (DuckDB) of the curated purchase table.
+_DATE = ("CASE WHEN regexp_full_match(substr(transaction_date, 1, 10), '\\d{4}-\\d{2}-\\d{2}') "
+         "THEN try_strptime(substr(transaction_date, 1, 10), '%Y-%m-%d')::DATE END")
+
+INGEST_PURCHASES_SQL = f"""WITH p AS (SELECT DISTINCT * FROM purchases),
+d AS (SELECT *, {_DATE} AS pd FROM p)
+SELECT transaction_id, customer_id, product_id, campaign_id, pd AS transaction_date, year(pd)::INTEGER AS year,
+       strftime(pd, '%Y-%m') AS month, revenue, margin, discount_pct, is_promotional, purchased_at_full_price,
+       days_since_last_purchase, campaign_exposure_count, loaded_at
+FROM d WHERE pd IS NOT NULL AND revenue IS NOT NULL AND NOT coalesce(discount_pct < 0 OR discount_pct > 100, false)"""
+
+LOAD_PROMO_TABLES_SQL = f"""WITH p AS (SELECT DISTINCT * FROM purchases),
+bad AS (SELECT count(*) AS n FROM p WHERE {_DATE} IS NULL OR revenue IS NULL
+        OR coalesce(discount_pct < 0 OR discount_pct > 100, false)),
+dims AS (
+  SELECT 'customers' AS table_name, count(*) AS rows_read,
+         count(*) FILTER (WHERE customer_id IS NOT NULL AND k = 1) AS rows_written
+  FROM (SELECT customer_id, count(*) OVER (PARTITION BY customer_id) AS k FROM customers)
+  UNION ALL
+  SELECT 'products', count(*), count(*) FILTER (WHERE product_id IS NOT NULL AND k = 1)
+  FROM (SELECT product_id, count(*) OVER (PARTITION BY product_id) AS k FROM products)
+  UNION ALL
+  SELECT 'campaigns', count(*), count(*) FILTER (WHERE campaign_id IS NOT NULL AND k = 1)
+  FROM (SELECT campaign_id, count(*) OVER (PARTITION BY campaign_id) AS k FROM campaigns))
+SELECT 'purchases' AS table_name, (SELECT count(*) FROM purchases)::BIGINT AS rows_read,
+       ((SELECT count(*) FROM p) - (SELECT n FROM bad))::BIGINT AS rows_written,
+       (SELECT n FROM bad)::BIGINT AS rows_quarantined,
+       ((SELECT count(*) FROM purchases) - (SELECT count(*) FROM p))::BIGINT AS copies_dropped
+UNION ALL
+SELECT table_name, rows_read::BIGINT, rows_written::BIGINT, (rows_read - rows_written)::BIGINT, 0::BIGINT FROM dims"""

@@ -72,6 +72,25 @@ def filter_slice(purchases: DataFrame, customers: DataFrame, products: DataFrame
     return master.where(flt.condition()).select(*SLICE_COLUMNS)
 
 
+def dimension_values(purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """Sorted distinct filter values: categories of purchased products and buying customer ids.
+
+    Distinct product and customer ids are taken first (combined map-side), so
+    the product join sees one row per purchased product.
+    """
+    from promosight.operators.curation import distinct_purchases
+    from promosight.operators.star import product_dimension
+
+    facts = distinct_purchases(purchases, ["product_id", "customer_id"])
+    bought = facts.where(F.col("product_id").isNotNull()).select("product_id").distinct()
+    categories = (bought.join(product_dimension(products, ["category"]), "product_id")
+                  .where(F.col("category").isNotNull()).select(F.col("category").alias("value")).distinct()
+                  .select(F.lit("category").alias("dimension"), "value"))
+    ids = (facts.where(F.col("customer_id").isNotNull()).select(F.col("customer_id").cast("string").alias("value"))
+           .distinct().select(F.lit("customer_id").alias("dimension"), "value"))
+    return categories.unionByName(ids).orderBy("dimension", "value")
+
+
 def _fp():
     """Full-price flag as 0/1; nulls stay null so means skip them."""
     return F.col("purchased_at_full_price").cast("double")
@@ -375,3 +394,10 @@ SELECT category,
   round_even(avg(purchased_at_full_price::DOUBLE) FILTER (WHERE discount_affinity_label = 'At-Risk') * 100 * 10, 0) / 10 AS At_Risk,
   round_even(avg(purchased_at_full_price::DOUBLE) FILTER (WHERE discount_affinity_label = 'Addicted') * 100 * 10, 0) / 10 AS Addicted
 FROM s GROUP BY category"""
+
+DIMENSION_VALUES_SQL = """WITH p AS (SELECT DISTINCT * FROM purchases)
+SELECT DISTINCT 'category' AS dimension, pr.category AS value FROM p JOIN products pr USING (product_id)
+WHERE pr.category IS NOT NULL
+UNION ALL
+SELECT DISTINCT 'customer_id', customer_id::VARCHAR FROM p WHERE customer_id IS NOT NULL
+ORDER BY 1, 2"""

@@ -20,6 +20,10 @@ def enriched_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
                         read_table(spark, data_dir, "products"), read_table(spark, data_dir, "campaigns"))
 
 
+def dimension_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ex.dimension_values(read_table(spark, data_dir, "purchases"), read_table(spark, data_dir, "products"))
+
+
 def filter_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     return _slice(spark, data_dir)
 

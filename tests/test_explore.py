@@ -10,6 +10,7 @@ from promosight.plans import explore as jobs
 from tests.compare import assert_matches_sql
 
 CASES = [
+    ("dimension_values", ex.DIMENSION_VALUES_SQL, ["dimension", "value"]),
     ("filter_slice", ex.FILTER_SLICE_SQL, ["transaction_id"]),
     ("slice_kpis", ex.SLICE_KPIS_SQL, []),
     ("affinity_mix_by_city", ex.AFFINITY_MIX_BY_CITY_SQL, ["city_tier", "label"]),
