@@ -63,17 +63,71 @@ def _danger_q():
     return F.create_map(*pairs)
 
 
-def population_benchmarks(features: DataFrame) -> DataFrame:
-    """Mean and danger quantile (linear interpolation) of each reliance measure, in %.
+def exact_quantiles(values: DataFrame, quantiles: dict, accuracy: int = 100_000) -> DataFrame:
+    """Exact linearly interpolated quantile of ``value`` per ``metric``, without one big task.
+
+    ``values`` has columns ``metric`` and ``value``; ``quantiles`` maps a metric
+    to its quantile. A mergeable sketch (``percentile_approx``, rank error at
+    most N/accuracy) gives two values that bracket the wanted ranks; rows
+    below the bracket are only counted, and the values inside it (about
+    4N/accuracy rows, fewer after grouping equal values) are ranked exactly.
+    Should a bracket miss, the metric falls back to its full value range.
+    """
+    qmap = F.create_map(*[x for k, v in quantiles.items() for x in (F.lit(k), F.lit(float(v)))])
+    vals = values.where(F.col("value").isNotNull()).withColumn("q", qmap[F.col("metric")])
+    margin = 2.0 / accuracy
+    levels = sorted(set(float(q) for q in quantiles.values()))
+    pcts = [x for q in levels for x in (max(q - margin, 0.0), min(q + margin, 1.0))]
+    slot = F.create_map(*[x for k, v in quantiles.items() for x in (F.lit(k), F.lit(levels.index(float(v))))])
+    bounds = vals.groupBy("metric").agg(
+        F.count(F.lit(1)).alias("n"), F.first("q").alias("q"),
+        F.min("value").alias("vmin"), F.max("value").alias("vmax"),
+        F.percentile_approx("value", pcts, accuracy).alias("ab"))
+    i = slot[F.col("metric")]
+    bounds = (bounds.withColumn("pos", F.col("q") * (F.col("n") - 1))
+              .withColumn("lo_rank", F.floor("pos").cast("long"))
+              .withColumn("hi_rank", F.ceil("pos").cast("long"))
+              .withColumn("lo", F.element_at("ab", i * 2 + 1)).withColumn("hi", F.element_at("ab", i * 2 + 2)))
+    # Verify each bracket: count rows below it and inside it; widen to the full range if it misses.
+    tally = vals.join(F.broadcast(bounds.select("metric", "lo", "hi")), "metric").groupBy("metric").agg(
+        F.count_if(F.col("value") < F.col("lo")).alias("below"),
+        F.count_if(F.col("value") <= F.col("hi")).alias("upto"))
+    checked = bounds.join(tally, "metric").withColumn(
+        "ok", (F.col("below") <= F.col("lo_rank")) & (F.col("upto") > F.col("hi_rank")))
+    checked = (checked.withColumn("lo", F.when(F.col("ok"), F.col("lo")).otherwise(F.col("vmin")))
+               .withColumn("hi", F.when(F.col("ok"), F.col("hi")).otherwise(F.col("vmax")))
+               .withColumn("below", F.when(F.col("ok"), F.col("below")).otherwise(F.lit(0)))
+               .select("metric", "lo", "hi", "below", "lo_rank", "hi_rank", "pos"))
+    inside = (vals.join(F.broadcast(checked.select("metric", "lo", "hi")), "metric")
+              .where(F.col("value").between(F.col("lo"), F.col("hi")))
+              .groupBy("metric", "value").agg(F.count(F.lit(1)).alias("cnt")))
+    order = Window.partitionBy("metric").orderBy("value")
+    ranked = (inside.withColumn("end", F.sum("cnt").over(order))
+              .join(F.broadcast(checked), "metric")
+              .withColumn("first_rank", F.col("below") + F.col("end") - F.col("cnt"))
+              .withColumn("last_rank", F.col("below") + F.col("end") - 1))
+    at = ranked.groupBy("metric").agg(
+        F.first("pos").alias("pos"), F.first("lo_rank").alias("lo_rank"),
+        F.min(F.when(F.col("last_rank") >= F.col("lo_rank"), F.col("value"))).alias("v_lo"),
+        F.min(F.when(F.col("last_rank") >= F.col("hi_rank"), F.col("value"))).alias("v_hi"))
+    frac = F.col("pos") - F.col("lo_rank")
+    return at.select("metric", (F.col("v_lo") + frac * (F.col("v_hi") - F.col("v_lo"))).alias("quantile"))
+
+
+def population_benchmarks(features: DataFrame, accuracy: int = 100_000) -> DataFrame:
+    """Mean and danger quantile (exact, linear interpolation) of each reliance measure, in %.
 
     The danger level is p25 for the full-price rate and p75 for the others.
     """
-    aggs = []
-    for name, col, scale, q in BENCHMARK_METRICS:
-        v = _scaled(col, scale)
-        aggs += [F.avg(v).alias(f"{name}__mean"), F.percentile(v, q).alias(f"{name}__danger")]
-    wide = features.agg(*aggs)
-    return _long_benchmarks(wide)
+    long = _metric_values(features).select("metric", F.col("value_pct").alias("value"))
+    means = long.groupBy("metric").agg(F.avg("value").alias("mean_pct"))
+    danger = exact_quantiles(long, {name: q for name, _, _, q in BENCHMARK_METRICS}, accuracy)
+    order = F.create_map(*[x for i, (name, *_) in enumerate(BENCHMARK_METRICS) for x in (F.lit(name), F.lit(i))])
+    names = features.sparkSession.createDataFrame([(name,) for name, *_ in BENCHMARK_METRICS], "metric string")
+    return (names.join(means, "metric", "left").join(danger, "metric", "left")
+            .select("metric", F.col("mean_pct").cast("double").alias("mean_pct"),
+                    F.col("quantile").cast("double").alias("danger_pct"))
+            .orderBy(order[F.col("metric")]))
 
 
 def approx_population_benchmarks(features: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -91,3 +91,18 @@ def test_approx_benchmarks_close_to_exact(spark, sf001):
         rank_exact = sum(1 for v in values if v < r.danger_pct)
         rank_approx = sum(1 for v in values if v < approx[m].danger_pct)
         assert abs(rank_exact - rank_approx) <= 0.01 * len(values) + 1
+
+
+def test_exact_quantiles_against_numpy(spark):
+    import numpy as np
+    rng = np.random.default_rng(7)
+    data = {"a": rng.normal(size=5000).round(2), "b": rng.integers(0, 5, size=777).astype(float),
+            "c": np.array([1.0, 2.0, 4.0, 8.0]), "d": np.array([3.5])}
+    rows = [(m, float(v)) for m, vs in data.items() for v in vs] + [("a", None)]
+    df = spark.createDataFrame(rows, "metric string, value double")
+    qs = {"a": 0.75, "b": 0.25, "c": 0.75, "d": 0.75}
+    # A coarse sketch makes the exact step rank wide brackets; the answer must not change.
+    for accuracy in (100, 100_000):
+        got = {r.metric: r.quantile for r in co.exact_quantiles(df, qs, accuracy).collect()}
+        for m, q in qs.items():
+            assert got[m] == pytest.approx(float(np.quantile(data[m], q)), abs=1e-12), (m, accuracy)
