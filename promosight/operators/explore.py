@@ -61,6 +61,17 @@ class SliceFilter:
                 & F.col("discount_pct").between(*self.discount))
         return cond
 
+    def purchase_condition(self):
+        """The tests on purchase columns alone. Repeated deliveries of a purchase are identical,
+        so these can run before de-duplication and reach the Parquet scan."""
+        from promosight.functions import purchase_date
+
+        years = list(self.years)
+        year_ok = F.year(purchase_date("transaction_date")).isin(years) if years else F.lit(False)
+        return (F.col("campaign_exposure_count").between(*self.exposure)
+                & F.col("discount_pct").between(*self.discount)
+                & year_ok)
+
 
 DEFAULT_SLICE = SliceFilter()
 
@@ -68,7 +79,7 @@ DEFAULT_SLICE = SliceFilter()
 def filter_slice(purchases: DataFrame, customers: DataFrame, products: DataFrame,
                  flt: SliceFilter = DEFAULT_SLICE) -> DataFrame:
     """Enriched purchases passing all eight tests of ``flt``."""
-    master = build_master(purchases, customers, products)
+    master = build_master(purchases.where(flt.purchase_condition()), customers, products)
     return master.where(flt.condition()).select(*SLICE_COLUMNS)
 
 
