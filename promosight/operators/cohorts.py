@@ -268,7 +268,7 @@ def customer_lookup(features: DataFrame, requests: DataFrame) -> DataFrame:
                          *[F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in LOOKUP_FEATURES])
 
 
-# Reference SQL (DuckDB), built on the customer feature table's SQL.
+# Independent SQL (DuckDB), built on the customer feature table's SQL.
 def _features_sql():
     from promosight.operators.features import BUILD_CUSTOMER_FEATURES_SQL
     return BUILD_CUSTOMER_FEATURES_SQL

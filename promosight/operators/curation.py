@@ -88,7 +88,7 @@ def split_valid_dimension(rows: DataFrame, key: str) -> tuple[DataFrame, DataFra
     return flagged.where(F.col("reason").isNull()).drop("reason"), flagged.where(F.col("reason").isNotNull())
 
 
-# Reference SQL (DuckDB) of the curated purchase table.
+# Independent SQL (DuckDB) of the curated purchase table.
 _DATE = ("CASE WHEN regexp_full_match(substr(transaction_date, 1, 10), '\\d{4}-\\d{2}-\\d{2}') "
          "THEN try_strptime(substr(transaction_date, 1, 10), '%Y-%m-%d')::DATE END")
 

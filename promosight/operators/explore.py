@@ -272,7 +272,7 @@ def category_affinity_matrix(sl: DataFrame) -> DataFrame:
                                      for lab in AFFINITY_LABELS])
 
 
-# Reference SQL (DuckDB) for the slice and its analyses.
+# Independent SQL (DuckDB) for the slice and its analyses.
 def _canon(col, values):
     whens = " ".join(f"WHEN '{v.lower()}' THEN '{v}'" for v in values)
     return f"CASE lower(trim({col})) {whens} END AS {col}"

@@ -232,7 +232,7 @@ def campaign_channel_conversion(conversion_with_channel: DataFrame) -> DataFrame
     return agg.withColumn("conversion_pct", ratio("tx_count", "reach") * 100)
 
 
-# Reference SQL (DuckDB).
+# Independent SQL (DuckDB).
 CAMPAIGN_CONVERSION_SQL = """WITH p AS (SELECT DISTINCT * FROM purchases),
 t AS (SELECT campaign_id, count(*) AS tx_count FROM p WHERE campaign_id IS NOT NULL GROUP BY 1)
 SELECT c.campaign_id, c.campaign_type, c.campaign_number_of_type, c.discount_pct, c.reach,

@@ -130,7 +130,7 @@ def customer_features(purchases: DataFrame, customers: DataFrame, deduplicate: b
     return encode_attributes(features).select(*FEATURE_COLUMNS)
 
 
-# Reference SQL (DuckDB) for the customer feature table.
+# Independent SQL (DuckDB) for the customer feature table.
 def _canon(col, values):
     whens = " ".join(f"WHEN '{v.lower()}' THEN '{v}'" for v in values)
     return f"CASE lower(trim({col})) {whens} END"

@@ -99,7 +99,7 @@ def yearly_promo_share(purchases: DataFrame) -> DataFrame:
             .orderBy("year"))
 
 
-# Reference SQL (DuckDB) stating what each overview query returns.
+# Independent SQL (DuckDB) stating what each overview query returns.
 _DISTINCT = "WITH p AS (SELECT DISTINCT * FROM purchases)"
 _DATE = ("CASE WHEN regexp_full_match(substr(transaction_date, 1, 10), '\\d{4}-\\d{2}-\\d{2}') "
          "THEN try_strptime(substr(transaction_date, 1, 10), '%Y-%m-%d')::DATE END")

@@ -90,7 +90,7 @@ def late_arrival_report(purchases: DataFrame, late_after_days: int = 2) -> DataF
 _DATE = ("CASE WHEN regexp_full_match(substr(transaction_date, 1, 10), '\\d{4}-\\d{2}-\\d{2}') "
          "THEN try_strptime(substr(transaction_date, 1, 10), '%Y-%m-%d')::DATE END")
 
-# Reference SQL (DuckDB).
+# Independent SQL (DuckDB).
 PURCHASE_QUALITY_REPORT_SQL = f"""WITH p AS (SELECT DISTINCT * FROM purchases),
 f AS (SELECT p.*, {_DATE} AS d,
              p.customer_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM customers c WHERE c.customer_id = p.customer_id) AS uc,

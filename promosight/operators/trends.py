@@ -136,7 +136,7 @@ _DATE = ("CASE WHEN regexp_full_match(substr(transaction_date, 1, 10), '\\d{4}-\
 _CANON_SEGMENT = ("CASE lower(trim(segment)) WHEN 'premium' THEN 'Premium' WHEN 'regular' THEN 'Regular' "
                   "WHEN 'budget' THEN 'Budget' END")
 
-# Reference SQL (DuckDB).
+# Independent SQL (DuckDB).
 SEGMENT_MONTHLY_PROMO_SHARE_SQL = f"""WITH p AS (SELECT DISTINCT * FROM purchases),
 c AS (SELECT customer_id, {_CANON_SEGMENT} AS segment FROM customers),
 j AS (SELECT c.segment, strftime({_DATE}, '%Y-%m') AS month, p.revenue, p.is_promotional

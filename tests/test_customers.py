@@ -1,4 +1,4 @@
-"""Customer feature table and its derivatives: reference SQL, hand cases and split properties."""
+"""Customer feature table and its derivatives: independent SQL, hand cases and split properties."""
 
 from __future__ import annotations
 

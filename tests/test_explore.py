@@ -1,4 +1,4 @@
-"""Slice analyses against their reference SQL."""
+"""Slice analyses against independent SQL."""
 
 from __future__ import annotations
 

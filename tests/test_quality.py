@@ -1,4 +1,4 @@
-"""Data-quality reports against their reference SQL."""
+"""Data-quality reports against independent SQL."""
 
 from __future__ import annotations
 

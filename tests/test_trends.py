@@ -1,4 +1,4 @@
-"""Trend jobs against their reference SQL."""
+"""Trend jobs against independent SQL."""
 
 from __future__ import annotations
 
