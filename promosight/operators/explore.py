@@ -123,15 +123,21 @@ def slice_kpis(sl: DataFrame) -> DataFrame:
 
 
 def _label_mix(sl: DataFrame, group: str, total_name: str) -> DataFrame:
-    """Distinct customers per (group, label) and per group, with the rounded share."""
-    distinct = (sl.where(F.col(group).isNotNull())
+    """Distinct customers per (group, label) and per group, with the rounded share.
+
+    One ``rollup`` over the distinct (group, label, customer) rows gives both
+    levels in a single pass; the group total is then read off the small
+    aggregated result with a window, so the slice is computed once.
+    """
+    distinct = (sl.where(F.col(group).isNotNull() & F.col("customer_id").isNotNull())
                 .select(group, F.col("discount_affinity_label").alias("label"), "customer_id")
-                .where(F.col("customer_id").isNotNull())
                 .distinct())
-    per_label = distinct.groupBy(group, "label").agg(F.count(F.lit(1)).alias("customers"))
-    per_group = distinct.groupBy(group).agg(F.count_distinct("customer_id").alias(total_name))
-    joined = per_label.join(per_group, group)
-    return joined.withColumn("pct", round_half_even(F.col("customers") / F.col(total_name) * 100, 1))
+    levels = distinct.rollup(group, "label").agg(F.count_distinct("customer_id").alias("customers"),
+                                                 F.grouping_id().alias("_level"))
+    levels = levels.where(F.col(group).isNotNull() & (F.col("_level") <= 1))
+    total = F.max(F.when(F.col("_level") == 1, F.col("customers"))).over(Window.partitionBy(group))
+    out = levels.withColumn(total_name, total).where(F.col("_level") == 0).drop("_level")
+    return out.withColumn("pct", round_half_even(F.col("customers") / F.col(total_name) * 100, 1))
 
 
 def affinity_mix_by_city(sl: DataFrame) -> DataFrame:
@@ -149,18 +155,20 @@ def affinity_mix_by_channel(sl: DataFrame) -> DataFrame:
 def approx_affinity_mix_by_city(sl: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct customers per (tier, label) and per tier, from HyperLogLog++ sketches.
 
-    Sketches merge map-side, so no per-customer shuffle is needed; ``rsd`` is the
-    target relative standard deviation of each estimate.
+    Sketches merge map-side, so no per-customer shuffle is needed; one
+    ``rollup`` gives both levels in a single pass. ``rsd`` is the target
+    relative standard deviation of each estimate.
     """
     rows = sl.where(F.col("city_tier").isNotNull()).select(
         "city_tier", F.col("discount_affinity_label").alias("label"), "customer_id")
-    per_label = rows.groupBy("city_tier", "label").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("customers_est"))
-    per_tier = rows.groupBy("city_tier").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("tier_customers_est"))
-    return (per_label.join(per_tier, "city_tier")
-            .withColumn("pct", F.try_divide(F.col("customers_est"), F.col("tier_customers_est")) * 100)
-            .select("city_tier", "label", "customers_est", "tier_customers_est", "pct"))
+    levels = rows.rollup("city_tier", "label").agg(
+        F.approx_count_distinct("customer_id", rsd).cast("double").alias("customers_est"),
+        F.grouping_id().alias("_level"))
+    levels = levels.where(F.col("city_tier").isNotNull() & (F.col("_level") <= 1))
+    total = F.max(F.when(F.col("_level") == 1, F.col("customers_est"))).over(Window.partitionBy("city_tier"))
+    out = levels.withColumn("tier_customers_est", total).where(F.col("_level") == 0)
+    return out.select("city_tier", "label", "customers_est", "tier_customers_est",
+                      (F.try_divide(F.col("customers_est"), F.col("tier_customers_est")) * 100).alias("pct"))
 
 
 def full_price_by_segment(sl: DataFrame) -> DataFrame:
