@@ -180,3 +180,89 @@ SELECT snapshot_date, customer_id, total_transactions::BIGINT AS total_transacti
        avg_discount_pct, round_even((0.5 * r + 0.5 * (avg_discount_pct / 100)) * 10000, 0) / 10000 AS discount_hunger_score,
        date_diff('day', last_d, snapshot_date)::INTEGER AS recency_days
 FROM a"""
+
+
+# Discount bands: upper bounds (inclusive) and labels, in band order; above the last bound is "30+".
+DISCOUNT_BANDS = ((0.0, "none"), (10.0, "0-10"), (20.0, "10-20"), (30.0, "20-30"))
+TOP_BAND = "30+"
+
+
+def discount_band(c="discount_pct"):
+    """Band label and order of a discount: none, 0-10, 10-20, 20-30, 30+ (upper bounds inclusive)."""
+    x = F.col(c)
+    label = F.when(x.isNull(), F.lit(None))
+    order = F.when(x.isNull(), F.lit(None))
+    for i, (bound, name) in enumerate(DISCOUNT_BANDS):
+        label = label.when(x <= bound, F.lit(name))
+        order = order.when(x <= bound, F.lit(i + 1))
+    return label.otherwise(F.lit(TOP_BAND)), order.otherwise(F.lit(len(DISCOUNT_BANDS) + 1))
+
+
+def discount_band_response(purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product category and discount band: purchases, buyers, revenue and margin.
+
+    Shows where deeper discounts stop adding purchases while margin keeps
+    falling. Purchases are summarised per (product, band) before the product
+    join, so the join sees one row per product and band.
+    """
+    facts = distinct_purchases(purchases, ["product_id", "customer_id", "discount_pct", "revenue", "margin"])
+    label, order = discount_band()
+    banded = facts.withColumn("discount_band", label).withColumn("band_order", order.cast("int")).where(
+        F.col("discount_band").isNotNull())
+    cat = product_dimension(products, ["category"]).where(F.col("category").isNotNull())
+    per_product = banded.groupBy("product_id", "discount_band", "band_order", "customer_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("revenue").alias("rev"), F.sum("margin").alias("mar"),
+        F.count("margin").alias("mar_n"))
+    joined = per_product.join(cat, "product_id")
+    out = joined.groupBy("category", "discount_band", "band_order").agg(
+        F.sum("n").cast("bigint").alias("purchases"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.coalesce(F.sum("rev"), F.lit(0.0)).alias("revenue"),
+        F.coalesce(F.sum("mar"), F.lit(0.0)).alias("margin"),
+        F.sum("mar_n").alias("mar_n"))
+    share = F.col("purchases") / F.sum("purchases").over(Window.partitionBy("category")) * 100
+    return out.select("category", "discount_band", "band_order", "purchases", "customers", "revenue", "margin",
+                      ratio("margin", "mar_n").alias("avg_margin"), share.alias("purchase_share_pct"))
+
+
+def monthly_margin_erosion(purchases: DataFrame) -> DataFrame:
+    """Per month: mean margin of promotional and other purchases, loss per promo order and erosion %."""
+    facts = distinct_purchases(purchases, ["transaction_date", "margin", "is_promotional"])
+    promo = F.col("is_promotional")
+    monthly = (facts.withColumn("month", F.date_format(purchase_date("transaction_date"), "yyyy-MM"))
+               .where(F.col("month").isNotNull())
+               .groupBy("month")
+               .agg(F.avg(F.when(promo, F.col("margin"))).alias("promo_avg_margin"),
+                    F.avg(F.when(~promo, F.col("margin"))).alias("nonpromo_avg_margin")))
+    loss = F.col("nonpromo_avg_margin") - F.col("promo_avg_margin")
+    return monthly.select("month", "promo_avg_margin", "nonpromo_avg_margin",
+                          loss.alias("margin_loss_per_promo_order"),
+                          (ratio(loss, "nonpromo_avg_margin") * 100).alias("erosion_pct"))
+
+
+DISCOUNT_BAND_RESPONSE_SQL = """WITH p AS (SELECT DISTINCT * FROM purchases),
+b AS (SELECT pr.category, p.customer_id, p.revenue, p.margin,
+             CASE WHEN p.discount_pct <= 0 THEN 'none' WHEN p.discount_pct <= 10 THEN '0-10'
+                  WHEN p.discount_pct <= 20 THEN '10-20' WHEN p.discount_pct <= 30 THEN '20-30' ELSE '30+' END
+                 AS discount_band,
+             (CASE WHEN p.discount_pct <= 0 THEN 1 WHEN p.discount_pct <= 10 THEN 2 WHEN p.discount_pct <= 20 THEN 3
+                  WHEN p.discount_pct <= 30 THEN 4 ELSE 5 END)::INTEGER AS band_order
+      FROM p JOIN products pr USING (product_id)
+      WHERE pr.category IS NOT NULL AND p.discount_pct IS NOT NULL),
+a AS (SELECT category, discount_band, band_order, count(*)::BIGINT AS purchases,
+             count(DISTINCT customer_id)::BIGINT AS customers, coalesce(sum(revenue), 0) AS revenue,
+             coalesce(sum(margin), 0) AS margin, avg(margin) AS avg_margin
+      FROM b GROUP BY 1, 2, 3)
+SELECT category, discount_band, band_order, purchases, customers, revenue, margin, avg_margin,
+       purchases / sum(purchases) OVER (PARTITION BY category) * 100 AS purchase_share_pct
+FROM a"""
+
+MONTHLY_MARGIN_EROSION_SQL = f"""WITH p AS (SELECT DISTINCT * FROM purchases),
+m AS (SELECT strftime({_DATE}, '%Y-%m') AS month,
+             avg(margin) FILTER (WHERE is_promotional) AS promo_avg_margin,
+             avg(margin) FILTER (WHERE NOT is_promotional) AS nonpromo_avg_margin
+      FROM p GROUP BY 1)
+SELECT month, promo_avg_margin, nonpromo_avg_margin, nonpromo_avg_margin - promo_avg_margin AS margin_loss_per_promo_order,
+       CASE WHEN nonpromo_avg_margin <> 0
+            THEN (nonpromo_avg_margin - promo_avg_margin) / nonpromo_avg_margin * 100 END AS erosion_pct
+FROM m WHERE month IS NOT NULL"""

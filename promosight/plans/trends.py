@@ -23,3 +23,11 @@ def category_margin_erosion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_feature_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.customer_feature_snapshots(read_table(spark, data_dir, "purchases"))
+
+
+def discount_band_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tr.discount_band_response(read_table(spark, data_dir, "purchases"), read_table(spark, data_dir, "products"))
+
+
+def monthly_margin_erosion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tr.monthly_margin_erosion(read_table(spark, data_dir, "purchases"))

@@ -15,6 +15,8 @@ CASES = [
     ("cohort_promo_share_by_year", tr.COHORT_PROMO_SHARE_BY_YEAR_SQL, ["cohort_year", "year"]),
     ("category_margin_erosion", tr.CATEGORY_MARGIN_EROSION_SQL, ["category"]),
     ("customer_feature_snapshots", tr.CUSTOMER_FEATURE_SNAPSHOTS_SQL, ["snapshot_date", "customer_id"]),
+    ("discount_band_response", tr.DISCOUNT_BAND_RESPONSE_SQL, ["category", "discount_band"]),
+    ("monthly_margin_erosion", tr.MONTHLY_MARGIN_EROSION_SQL, ["month"]),
 ]
 
 
