@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from promosight.functions import ratio, round_half_even, slope_p_value
 from promosight.operators.curation import distinct_purchases
+from promosight.operators.star import broadcast_if_small
 
 CONVERSION_COLUMNS = ("campaign_id", "campaign_type", "campaign_number_of_type", "discount_pct", "reach",
                       "tx_count", "conversion_rate")
@@ -212,7 +213,7 @@ def fatigue_summary(profile: DataFrame) -> DataFrame:
 def campaign_type_revenue(purchases: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Revenue, margin, discount and distinct buyers of purchases attributed to each campaign type."""
     facts = distinct_purchases(purchases, ["campaign_id", "customer_id", "revenue", "margin", "discount_pct"])
-    types = campaigns.select("campaign_id", "campaign_type")
+    types = broadcast_if_small(campaigns.select("campaign_id", "campaign_type"))
     joined = facts.where(F.col("campaign_id").isNotNull()).join(types, "campaign_id", "inner")
     return joined.groupBy("campaign_type").agg(
         F.count(F.lit(1)).alias("purchases"),

@@ -67,9 +67,28 @@ def join_products(facts: DataFrame, products: DataFrame, attributes=PRODUCT_ATTR
     return facts.join(product_dimension(products, attributes), "product_id", "left")
 
 
+# Largest dimension that is broadcast explicitly; larger ones are left to Spark's planner.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``dim`` for broadcast when it has at most ``max_rows`` rows.
+
+    The row count is one small job over a dimension. Beyond the bound the plain
+    DataFrame is returned and Spark picks a shuffle join, with adaptive
+    execution splitting skewed partitions.
+    """
+    return F.broadcast(dim) if dim.limit(max_rows + 1).count() <= max_rows else dim
+
+
 def join_campaigns(facts: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Left-join campaign type, run number and channel (as ``campaign_channel``)."""
-    return facts.join(campaign_dimension(campaigns), "campaign_id", "left")
+    """Left-join campaign type, run number and channel (as ``campaign_channel``).
+
+    Most purchases have no campaign, so a shuffle join would send all of them to
+    the one partition of the null key; the campaign list is broadcast instead
+    whenever its size allows, which keeps the fact side unshuffled.
+    """
+    return facts.join(broadcast_if_small(campaign_dimension(campaigns)), "campaign_id", "left")
 
 
 def build_master(purchases: DataFrame, customers: DataFrame, products: DataFrame,
