@@ -57,28 +57,47 @@ def campaign_dimension(campaigns: DataFrame) -> DataFrame:
                             F.col("channel").alias("campaign_channel"))
 
 
-def join_customers(facts: DataFrame, customers: DataFrame, attributes=CUSTOMER_ATTRIBUTES) -> DataFrame:
-    """Left-join customer attributes by ``customer_id``; unknown or null ids keep the row."""
-    return facts.join(customer_dimension(customers, attributes), "customer_id", "left")
-
-
-def join_products(facts: DataFrame, products: DataFrame, attributes=PRODUCT_ATTRIBUTES) -> DataFrame:
-    """Left-join product attributes by ``product_id``."""
-    return facts.join(product_dimension(products, attributes), "product_id", "left")
-
-
 # Largest dimension that is broadcast explicitly; larger ones are left to Spark's planner.
-BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_ROWS = 500_000
 
 
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(dim: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Mark ``dim`` for broadcast when it has at most ``max_rows`` rows.
 
     The row count is one small job over a dimension. Beyond the bound the plain
     DataFrame is returned and Spark picks a shuffle join, with adaptive
     execution splitting skewed partitions.
     """
-    return F.broadcast(dim) if dim.limit(max_rows + 1).count() <= max_rows else dim
+    limit = BROADCAST_MAX_ROWS if max_rows is None else max_rows
+    return F.broadcast(dim) if dim.limit(limit + 1).count() <= limit else dim
+
+
+def left_join_dimension(facts: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+    """Left-join a dimension by ``key``, keeping every fact row.
+
+    A dimension within the broadcast bound is broadcast. A larger one is
+    shuffle-joined, and fact rows with a null key (guest checkouts, purchases
+    outside campaigns) bypass that join: they can match nothing, and sent
+    through the shuffle they would all land in the null key's partition.
+    """
+    small = broadcast_if_small(dim)
+    if small is not dim:
+        return facts.join(small, key, "left")
+    attrs = [f for f in dim.schema.fields if f.name != key]
+    keyed = facts.where(F.col(key).isNotNull()).join(dim, key, "left")
+    unkeyed = facts.where(F.col(key).isNull()).select(
+        "*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in attrs])
+    return keyed.unionByName(unkeyed)
+
+
+def join_customers(facts: DataFrame, customers: DataFrame, attributes=CUSTOMER_ATTRIBUTES) -> DataFrame:
+    """Left-join customer attributes by ``customer_id``; unknown or null ids keep the row."""
+    return left_join_dimension(facts, customer_dimension(customers, attributes), "customer_id")
+
+
+def join_products(facts: DataFrame, products: DataFrame, attributes=PRODUCT_ATTRIBUTES) -> DataFrame:
+    """Left-join product attributes by ``product_id``."""
+    return left_join_dimension(facts, product_dimension(products, attributes), "product_id")
 
 
 def join_campaigns(facts: DataFrame, campaigns: DataFrame) -> DataFrame:

@@ -74,3 +74,18 @@ def test_bounds_are_inclusive(spark):
     rows = ex.filter_slice(purchases, customers, products).select("transaction_id", "city_tier").collect()
     # A passes on every bound and its dirty text is canonicalised; B's discount is just out, C is undated.
     assert [(r.transaction_id, r.city_tier) for r in rows] == [("A", "Tier 1")]
+
+
+def test_shuffle_join_path_equals_broadcast_path(spark, sf0001, monkeypatch):
+    from promosight.operators import star
+    from promosight.sources import read_table
+    tables = [read_table(spark, sf0001, t) for t in ("purchases", "customers", "products", "campaigns")]
+    broadcast = star.build_master(*tables).toPandas()
+    # With no dimension small enough to broadcast, null keys bypass the shuffle join.
+    monkeypatch.setattr(star, "BROADCAST_MAX_ROWS", 0)
+    shuffled = star.build_master(*tables).toPandas()
+    key = ["transaction_id"]
+    a = broadcast.sort_values(key).reset_index(drop=True)
+    b = shuffled.sort_values(key).reset_index(drop=True)
+    assert a.equals(b)
+    assert shuffled.customer_id.isna().sum() > 0
