@@ -108,3 +108,18 @@ def test_batch_ingest_rerun_adds_nothing(spark, sf0001):
     second = ingest.ingest_purchases(spark, sf0001, f"{work}/cur", f"{work}/bad")
     assert second.count() == first
     assert second.select("transaction_id").distinct().count() == first
+
+
+@pytest.mark.parametrize("name", ["stream_daily_promo_share", "stream_campaign_conversion",
+                                  "stream_customer_features", "stream_monthly_revenue_split"])
+def test_stream_jobs_match_sql(spark, sf001, duck001, name):
+    from promosight.plans import streams
+    from tests.compare import assert_matches_sql
+    sql = {"stream_daily_promo_share": feeds.STREAM_DAILY_PROMO_SHARE_SQL,
+           "stream_campaign_conversion": feeds.STREAM_CAMPAIGN_CONVERSION_SQL,
+           "stream_customer_features": feeds.STREAM_CUSTOMER_FEATURES_SQL,
+           "stream_monthly_revenue_split": ov.MONTHLY_REVENUE_SPLIT_SQL}[name]
+    keys = {"stream_daily_promo_share": ["day"], "stream_campaign_conversion": ["campaign_id"],
+            "stream_customer_features": ["customer_id"], "stream_monthly_revenue_split": ["month"]}[name]
+    # Values rounded to 4 places can sit on a rounding tie that the engines break differently.
+    assert_matches_sql(getattr(streams, name)(spark, sf001), duck001, sql, keys, rel=1e-9, abs_tol=1.01e-4)
