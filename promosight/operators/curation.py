@@ -26,13 +26,22 @@ PURCHASE_RULES = ("bad_date", "null_revenue", "discount_out_of_range")
 def distinct_purchases(purchases: DataFrame, columns=None) -> DataFrame:
     """One row per ``transaction_id``; repeated deliveries of a purchase count once.
 
-    ``columns`` narrows the projection before the shuffle so only the needed
-    columns travel.
+    Repeated deliveries are identical rows, so a ``distinct`` over the needed
+    columns removes them exactly. It runs as a hash aggregate (no sort of the
+    fact table), and because every column is a grouping key the optimizer
+    cannot prune it differently for different consumers, so one shuffle is
+    shared when a job reads the result twice. ``columns`` narrows the
+    projection before the shuffle. Without ``columns`` all columns are kept and
+    ``loaded_at`` is the earliest delivery's.
     """
     if columns is not None:
         keep = ["transaction_id"] + [c for c in columns if c != "transaction_id"]
-        purchases = purchases.select(*keep)
-    return purchases.dropDuplicates(["transaction_id"])
+        return purchases.select(*keep).distinct()
+    rest = [c for c in purchases.columns if c != "loaded_at"]
+    if len(rest) == len(purchases.columns):
+        return purchases.distinct()
+    return (purchases.groupBy(*rest).agg(F.min("loaded_at").alias("loaded_at"))
+            .select(*purchases.columns))
 
 
 def with_calendar(purchases: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from promosight.functions import (
     round_half_even,
 )
 from promosight.operators.curation import distinct_purchases
+from promosight.session import materialize
 from promosight.operators.star import CUSTOMER_ATTRIBUTES, customer_dimension
 
 FEATURE_COLUMNS = (
@@ -41,15 +42,6 @@ _FACT_COLUMNS = ("customer_id", "transaction_date", "revenue", "margin", "discou
                  "purchased_at_full_price", "days_since_last_purchase", "campaign_exposure_count")
 
 
-def population_scalars(facts: DataFrame) -> DataFrame:
-    """One row: ``baseline_margin`` (mean margin of non-promotional purchases) and
-    ``snapshot_date`` (latest purchase date of all purchases)."""
-    return facts.agg(
-        F.avg(F.when(~F.col("is_promotional"), F.col("margin"))).alias("baseline_margin"),
-        F.max("purchase_date").alias("snapshot_date"),
-    )
-
-
 def full_price_margin_baseline(purchases: DataFrame) -> DataFrame:
     """One row: the mean margin of non-promotional purchases, the yardstick of margin erosion."""
     facts = distinct_purchases(purchases, ["is_promotional", "margin"])
@@ -57,22 +49,38 @@ def full_price_margin_baseline(purchases: DataFrame) -> DataFrame:
 
 
 def customer_aggregates(facts: DataFrame) -> DataFrame:
-    """Counts, sums, means and extremes of each customer's purchases (nulls skipped)."""
-    return (facts.where(F.col("customer_id").isNotNull())
-            .groupBy("customer_id")
+    """Counts, sums, means and extremes of each customer's purchases (nulls skipped).
+
+    Purchases without a customer form one extra group (null ``customer_id``);
+    they still count towards the population figures. ``np_margin_sum`` and
+    ``np_margin_n`` carry the non-promotional margin needed for the baseline.
+    """
+    promo = F.col("is_promotional")
+    return (facts.groupBy("customer_id")
             .agg(F.count(F.lit(1)).alias("total_transactions"),
                  F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("total_revenue"),
                  F.avg("revenue").alias("avg_order_value"),
                  F.avg("margin").alias("avg_margin"),
                  F.avg("discount_pct").alias("avg_discount_pct"),
                  F.max("discount_pct").alias("max_discount_pct"),
-                 F.count_if(F.col("is_promotional")).alias("promo_transactions"),
+                 F.count_if(promo).alias("promo_transactions"),
                  F.count_if(F.col("purchased_at_full_price")).alias("full_price_transactions"),
                  F.avg("days_since_last_purchase").alias("avg_days_between_purchases"),
                  F.avg("campaign_exposure_count").alias("avg_campaign_exposure"),
                  F.max("campaign_exposure_count").alias("max_campaign_exposure"),
                  F.max("purchase_date").alias("last_purchase_date"),
-                 F.min("purchase_date").alias("first_purchase_date")))
+                 F.min("purchase_date").alias("first_purchase_date"),
+                 F.sum(F.when(~promo, F.col("margin"))).alias("np_margin_sum"),
+                 F.count(F.when(~promo, F.col("margin"))).alias("np_margin_n")))
+
+
+def population_scalars(aggregates: DataFrame) -> DataFrame:
+    """One row from the per-customer aggregates (null-customer group included):
+    ``baseline_margin`` (mean margin of non-promotional purchases) and
+    ``snapshot_date`` (latest purchase date of all purchases)."""
+    return aggregates.agg(
+        F.try_divide(F.sum("np_margin_sum"), F.sum("np_margin_n").cast("double")).alias("baseline_margin"),
+        F.max("last_purchase_date").alias("snapshot_date"))
 
 
 def derive_ratios(agg: DataFrame) -> DataFrame:
@@ -122,10 +130,12 @@ def customer_features(purchases: DataFrame, customers: DataFrame, deduplicate: b
     if dict(facts.dtypes)["transaction_date"] == "string":
         date_col = purchase_date("transaction_date")
     facts = facts.withColumn("purchase_date", date_col)
-    scalars = population_scalars(facts)
-    agg = customer_aggregates(facts).crossJoin(scalars)
-    features = derive_ratios(agg).drop("last_purchase_date", "first_purchase_date",
-                                       "baseline_margin", "snapshot_date")
+    # The per-customer table is read twice (population figures, then features); it is
+    # checkpointed so the purchases are scanned and de-duplicated once.
+    aggregates = materialize(customer_aggregates(facts))
+    agg = aggregates.where(F.col("customer_id").isNotNull()).crossJoin(population_scalars(aggregates))
+    features = derive_ratios(agg).drop("last_purchase_date", "first_purchase_date", "np_margin_sum",
+                                       "np_margin_n", "baseline_margin", "snapshot_date")
     features = features.join(customer_dimension(customers), "customer_id", "left")
     return encode_attributes(features).select(*FEATURE_COLUMNS)
 
