@@ -86,20 +86,21 @@ def filter_slice(purchases: DataFrame, customers: DataFrame, products: DataFrame
 def dimension_values(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """Sorted distinct filter values: categories of purchased products and buying customer ids.
 
-    Distinct product and customer ids are taken first (combined map-side), so
-    the product join sees one row per purchased product.
+    Distinct values do not change with repeated deliveries, so purchases are
+    read once and exploded into (dimension, id) pairs; the distinct pairs meet
+    the product table once (only product pairs can match) and the result is made
+    distinct as (dimension, value).
     """
-    from promosight.operators.curation import distinct_purchases
     from promosight.operators.star import product_dimension
 
-    facts = distinct_purchases(purchases, ["product_id", "customer_id"])
-    bought = facts.where(F.col("product_id").isNotNull()).select("product_id").distinct()
-    categories = (bought.join(product_dimension(products, ["category"]), "product_id")
-                  .where(F.col("category").isNotNull()).select(F.col("category").alias("value")).distinct()
-                  .select(F.lit("category").alias("dimension"), "value"))
-    ids = (facts.where(F.col("customer_id").isNotNull()).select(F.col("customer_id").cast("string").alias("value"))
-           .distinct().select(F.lit("customer_id").alias("dimension"), "value"))
-    return categories.unionByName(ids).orderBy("dimension", "value")
+    pairs = F.explode(F.array(F.struct(F.lit("category").alias("dimension"), F.col("product_id").alias("id")),
+                              F.struct(F.lit("customer_id").alias("dimension"), F.col("customer_id").alias("id"))))
+    ids = purchases.select(pairs.alias("p")).select("p.*").where(F.col("id").isNotNull()).distinct()
+    cats = product_dimension(products, ["category"])
+    joined = ids.join(cats, (ids["dimension"] == F.lit("category")) & (ids["id"] == cats["product_id"]), "left")
+    value = F.when(F.col("dimension") == "category", F.col("category")).otherwise(F.col("id").cast("string"))
+    return (joined.select("dimension", value.alias("value")).where(F.col("value").isNotNull())
+            .distinct().orderBy("dimension", "value"))
 
 
 def _fp():

@@ -12,15 +12,42 @@ QUALITY_RULES = ("repeated_row", "bad_date", "null_revenue", "discount_out_of_ra
                  "unknown_customer", "unknown_product", "unknown_campaign", "late_load")
 
 
-def _unknown_key_purchases(facts: DataFrame, key: str, dim: DataFrame) -> DataFrame:
-    """Distinct purchases whose non-null ``key`` matches no row of ``dim``.
+KEY_COLUMNS = ("customer_id", "product_id", "campaign_id")
 
-    Purchases are counted per key value first (combined map-side), so the
-    anti-join sees one row per distinct key, not one per purchase.
+
+def key_purchases(facts: DataFrame) -> DataFrame:
+    """Distinct purchases and revenue per (key column, key value as text), one pass for all three keys.
+
+    Each purchase is exploded into its non-null customer, product and campaign
+    keys and counted per key value (combined map-side), so a hot key costs one
+    partial row per task.
     """
-    per_key = facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    missing = per_key.join(dim.select(key).where(F.col(key).isNotNull()), key, "left_anti")
-    return missing.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias(f"unknown_{key.split('_')[0]}"))
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(k).alias("key_column"), F.col(k).cast("string").alias("key_value"),
+                 F.col("revenue").alias("revenue")) for k in KEY_COLUMNS]))
+    keys = facts.select(pairs.alias("k")).select("k.*").where(F.col("key_value").isNotNull())
+    return keys.groupBy("key_column", "key_value").agg(
+        F.count(F.lit(1)).alias("purchases"), F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"))
+
+
+def dimension_keys(customers: DataFrame, products: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Every non-null key of the three dimensions as (key column, key value as text)."""
+    parts = [(customers, "customer_id"), (products, "product_id"), (campaigns, "campaign_id")]
+    out = None
+    for dim, key in parts:
+        rows = dim.where(F.col(key).isNotNull()).select(F.lit(key).alias("key_column"),
+                                                        F.col(key).cast("string").alias("key_value"))
+        out = rows if out is None else out.unionByName(rows)
+    return out.distinct()
+
+
+def orphan_keys(facts: DataFrame, customers: DataFrame, products: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Key values of distinct purchases that match no dimension row, with purchases and revenue."""
+    return key_purchases(facts).join(dimension_keys(customers, products, campaigns),
+                                     ["key_column", "key_value"], "left_anti")
+
+
+_RULE_ROW = "__purchases__"
 
 
 def purchase_quality_report(purchases: DataFrame, customers: DataFrame, products: DataFrame,
@@ -30,47 +57,53 @@ def purchase_quality_report(purchases: DataFrame, customers: DataFrame, products
     ``repeated_row`` counts rows repeating an earlier ``transaction_id``; the
     other rules count distinct purchases. ``late_load`` means loaded more than
     ``late_after_days`` days after the end of the purchase date.
+
+    One pass: grouping identical rows counts deliveries per purchase; each
+    purchase then becomes one rule row plus one row per non-null key, all
+    summed in a single aggregate; an anti-join against the dimension keys keeps
+    the rule row (it has no key) and the orphan keys.
     """
-    cols = ["customer_id", "product_id", "campaign_id", "transaction_date", "revenue", "discount_pct", "loaded_at"]
-    copies = purchases.select("transaction_id").groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_rows"))
-    repeated = copies.agg(F.coalesce(F.sum(F.col("_rows") - 1), F.lit(0)).cast("bigint").alias("repeated_row"))
-    facts = distinct_purchases(purchases, cols)
+    cols = ["transaction_id", "customer_id", "product_id", "campaign_id", "transaction_date", "revenue",
+            "discount_pct", "loaded_at"]
+    facts = purchases.groupBy(*cols).agg(F.count(F.lit(1)).alias("deliveries"))
     d = purchase_date("transaction_date")
     late = F.col("loaded_at") > F.date_add(d, late_after_days + 1).cast("timestamp")
-    counts = facts.agg(
-        F.count_if(d.isNull()).alias("bad_date"),
-        F.count_if(F.col("revenue").isNull()).alias("null_revenue"),
-        F.count_if((F.col("discount_pct") < 0) | (F.col("discount_pct") > 100)).alias("discount_out_of_range"),
-        F.count_if(F.col("customer_id").isNull()).alias("null_customer"),
-        F.count_if(late).alias("late_load"))
-    wide = (repeated.crossJoin(counts)
-            .crossJoin(_unknown_key_purchases(facts, "customer_id", customers))
-            .crossJoin(_unknown_key_purchases(facts, "product_id", products))
-            .crossJoin(_unknown_key_purchases(facts, "campaign_id", campaigns)))
-    return wide.unpivot([], list(QUALITY_RULES), "rule", "rows_failing").select(
+    rule_flags = {
+        "repeated_row": F.col("deliveries") - 1,
+        "bad_date": d.isNull().cast("long"),
+        "null_revenue": F.col("revenue").isNull().cast("long"),
+        "discount_out_of_range": ((F.col("discount_pct") < 0) | (F.col("discount_pct") > 100)).cast("long"),
+        "null_customer": F.col("customer_id").isNull().cast("long"),
+        "late_load": F.coalesce(late, F.lit(False)).cast("long"),
+    }
+    zero = F.lit(0).cast("long")
+
+    def row(kind, value, **flags):
+        return F.struct(F.lit(kind).alias("key_column"), value.alias("key_value"),
+                        *[F.coalesce(flags.get(r, zero), zero).alias(r) for r in rule_flags])
+
+    rows = F.explode(F.array(row(_RULE_ROW, F.lit(None).cast("string"), **rule_flags),
+                             *[row(k, F.col(k).cast("string")) for k in KEY_COLUMNS]))
+    exploded = facts.select(rows.alias("r")).select("r.*").where(
+        (F.col("key_column") == _RULE_ROW) | F.col("key_value").isNotNull())
+    agg = exploded.groupBy("key_column", "key_value").agg(
+        F.count(F.lit(1)).alias("purchases"), *[F.sum(r).alias(r) for r in rule_flags])
+    survivors = agg.join(dimension_keys(customers, products, campaigns), ["key_column", "key_value"], "left_anti")
+    is_rules = F.col("key_column") == _RULE_ROW
+    totals = survivors.agg(
+        *[F.coalesce(F.sum(F.when(is_rules, F.col(r))), zero).alias(r) for r in rule_flags],
+        *[F.coalesce(F.sum(F.when(F.col("key_column") == k, F.col("purchases"))), zero).alias(
+            f"unknown_{k.split('_')[0]}") for k in KEY_COLUMNS])
+    return totals.unpivot([], list(QUALITY_RULES), "rule", "rows_failing").select(
         "rule", F.col("rows_failing").cast("bigint").alias("rows_failing"))
 
 
 def orphan_key_report(purchases: DataFrame, customers: DataFrame, products: DataFrame,
                       campaigns: DataFrame) -> DataFrame:
-    """Purchase keys that point to no customer, product or campaign, with purchases and revenue.
-
-    Purchases are first aggregated per key value (map-side combined), so each
-    anti-join sees one row per distinct key rather than one per purchase.
-    """
+    """Purchase keys that point to no customer, product or campaign, with purchases and revenue."""
     facts = distinct_purchases(purchases, ["customer_id", "product_id", "campaign_id", "revenue"])
-
-    def orphans(key: str, dim: DataFrame) -> DataFrame:
-        per_key = (facts.where(F.col(key).isNotNull()).groupBy(key)
-                   .agg(F.count(F.lit(1)).alias("purchases"),
-                        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue")))
-        missing = per_key.join(dim.select(key).where(F.col(key).isNotNull()), key, "left_anti")
-        return missing.select(F.lit(key).alias("key_column"), F.col(key).cast("string").alias("key_value"),
-                              "purchases", "revenue")
-
-    return (orphans("customer_id", customers)
-            .unionByName(orphans("product_id", products))
-            .unionByName(orphans("campaign_id", campaigns)))
+    return orphan_keys(facts, customers, products, campaigns).select(
+        "key_column", "key_value", "purchases", "revenue")
 
 
 def late_arrival_report(purchases: DataFrame, late_after_days: int = 2) -> DataFrame:
