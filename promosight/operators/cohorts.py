@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from promosight.functions import CHANNELS, CITY_TIERS, LOYALTY_TIERS, SEGMENTS, canonical, code_of
+from promosight.session import materialize
 
 MODEL_FEATURES = (
     "total_transactions", "avg_order_value", "avg_margin", "avg_discount_pct", "max_discount_pct",
@@ -74,7 +75,9 @@ def exact_quantiles(values: DataFrame, quantiles: dict, accuracy: int = 100_000)
     Should a bracket miss, the metric falls back to its full value range.
     """
     qmap = F.create_map(*[x for k, v in quantiles.items() for x in (F.lit(k), F.lit(float(v)))])
-    vals = values.where(F.col("value").isNotNull()).withColumn("q", qmap[F.col("metric")])
+    # Read three times below (sketch, bracket check, exact ranking), so checkpointed once.
+    vals = materialize(values.where(F.col("value").isNotNull()).select("metric", "value")
+                       .withColumn("q", qmap[F.col("metric")]))
     margin = 2.0 / accuracy
     levels = sorted(set(float(q) for q in quantiles.values()))
     pcts = [x for q in levels for x in (max(q - margin, 0.0), min(q + margin, 1.0))]
@@ -119,7 +122,7 @@ def population_benchmarks(features: DataFrame, accuracy: int = 100_000) -> DataF
 
     The danger level is p25 for the full-price rate and p75 for the others.
     """
-    long = _metric_values(features).select("metric", F.col("value_pct").alias("value"))
+    long = materialize(_metric_values(features).select("metric", F.col("value_pct").alias("value")))
     means = long.groupBy("metric").agg(F.avg("value").alias("mean_pct"))
     danger = exact_quantiles(long, {name: q for name, _, _, q in BENCHMARK_METRICS}, accuracy)
     order = F.create_map(*[x for i, (name, *_) in enumerate(BENCHMARK_METRICS) for x in (F.lit(name), F.lit(i))])

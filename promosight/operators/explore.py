@@ -211,8 +211,14 @@ def worst_products(stats: DataFrame, n: int = 15, min_txns: int = 50) -> DataFra
     return top.withColumn("rank", F.row_number().over(Window.orderBy("full_price_rate", "product_id")))
 
 
+TOP_PRODUCTS_RANGE = (5, 30)
+
+
 def discount_dependent_products(stats: DataFrame, n: int = 15, min_txns: int = 50) -> DataFrame:
-    """Ranked products that most rarely sell at full price (see :func:`worst_products`)."""
+    """Ranked products that most rarely sell at full price (see :func:`worst_products`); ``n`` is 5 to 30."""
+    low, high = TOP_PRODUCTS_RANGE
+    if not low <= n <= high:
+        raise ValueError(f"n must be between {low} and {high}")
     return (worst_products(stats, n, min_txns)
             .select("rank", "product_id", "product_name", "category", "total_txns", "full_price_rate",
                     "avg_discount", "avg_margin", "total_revenue", "addicted_pct"))

@@ -89,3 +89,15 @@ def test_shuffle_join_path_equals_broadcast_path(spark, sf0001, monkeypatch):
     b = shuffled.sort_values(key).reset_index(drop=True)
     assert a.equals(b)
     assert shuffled.customer_id.isna().sum() > 0
+
+
+def test_top_products_bounds(spark, sf0001):
+    from promosight.operators import explore as ex
+    stats = jobs.product_stats(spark, sf0001)
+    with pytest.raises(ValueError):
+        ex.discount_dependent_products(stats, n=4)
+    with pytest.raises(ValueError):
+        ex.discount_dependent_products(stats, n=31)
+    ranked = ex.discount_dependent_products(stats, n=5, min_txns=1).toPandas()
+    assert list(ranked["rank"]) == [1, 2, 3, 4, 5]
+    assert ranked.full_price_rate.is_monotonic_increasing
