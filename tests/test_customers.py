@@ -106,3 +106,18 @@ def test_exact_quantiles_against_numpy(spark):
         got = {r.metric: r.quantile for r in co.exact_quantiles(df, qs, accuracy).collect()}
         for m, q in qs.items():
             assert got[m] == pytest.approx(float(np.quantile(data[m], q)), abs=1e-12), (m, accuracy)
+
+
+def test_stratified_split_equals_brute_force(spark):
+    # Many rows per class so the bucketed selection runs; compare with a full sort per class.
+    from pyspark.sql import functions as F
+    rows = spark.range(0, 20000).select((F.col("id") * 7919 % 1000003).alias("customer_id"),
+                                        F.when(F.col("id") % 10 < 5, 0).when(F.col("id") % 10 < 8, 1)
+                                        .otherwise(2).cast("int").alias("label"))
+    got = co.stratified_split(rows, test_size=0.2, seed=42).toPandas().set_index("customer_id").split
+    hashed = rows.withColumn("h", F.xxhash64(F.lit(42), F.col("customer_id"))).toPandas()
+    quotas = co.class_quotas(hashed.groupby("label").size().to_dict(), -(-len(hashed) * 2 // 10))
+    expected = set()
+    for label, grp in hashed.groupby("label"):
+        expected |= set(grp.sort_values(["h", "customer_id"]).customer_id.head(quotas[label]))
+    assert set(got[got == "test"].index) == expected
