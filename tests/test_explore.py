@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from promosight.operators import explore as ex
 from promosight.plans import explore as jobs
