@@ -123,3 +123,28 @@ def test_stream_jobs_match_sql(spark, sf001, duck001, name):
             "stream_customer_features": ["customer_id"], "stream_monthly_revenue_split": ["month"]}[name]
     # Values rounded to 4 places can sit on a rounding tie that the engines break differently.
     assert_matches_sql(getattr(streams, name)(spark, sf001), duck001, sql, keys, rel=1e-9, abs_tol=1.01e-4)
+
+
+def test_score_lookups_dedupe_and_found(spark, landing):
+    from promosight.sources.tables import SCORE_REQUESTS
+    t = dt.datetime
+    src = f"{landing}/requests"
+    spark.createDataFrame([(1, 10, t(2025, 1, 1), "analyst_a"), (2, 99, t(2025, 1, 2), "system")],
+                          SCORE_REQUESTS).coalesce(1).write.parquet(f"{src}/f1")
+    # A repeated submission of request 2 arrives in a later file, plus a request without a customer.
+    spark.createDataFrame([(2, 99, t(2025, 1, 2), "system"), (3, None, t(2025, 1, 3), "analyst_b"),
+                           (4, 11, t(2025, 1, 4), "analyst_a")],
+                          SCORE_REQUESTS).coalesce(1).write.parquet(f"{src}/f2")
+    # Scores made up for the test: customers 10 and 11 are in the scored table, 99 is not.
+    scored = spark.createDataFrame([(10, 0.7, 0.2, 0.1, "Healthy", 0.2), (11, 0.1, 0.3, 0.6, "Addicted", 0.75)],
+                                   "customer_id bigint, p_healthy double, p_at_risk double, p_addicted double, "
+                                   "predicted_label string, addiction_score double")
+    work = tempfile.mkdtemp(prefix="lookups-")
+    requests = feeds.requests_source(spark, src + "/*", max_files_per_trigger=1)
+    feeds.start_score_lookups(requests, scored, f"{work}/out", f"{work}/ckpt").awaitTermination()
+    out = {r.request_id: r for r in spark.read.parquet(f"{work}/out").collect()}
+    assert sorted(out) == [1, 2, 3, 4]
+    assert out[1].found and out[1].predicted_label == "Healthy"
+    assert not out[2].found and out[2].p_healthy is None
+    assert not out[3].found and out[3].customer_id is None
+    assert out[4].found and out[4].addiction_score == 0.75
