@@ -2,8 +2,8 @@
 
 Purchases arrive with byte-for-byte repeats (a purchase delivered twice). Every
 analysis counts a purchase once, so the first step is always
-:func:`distinct_purchases`; it shuffles on ``transaction_id`` only, a key with at
-most a few rows each, so it cannot skew.
+:func:`distinct_purchases`. It shuffles on the whole projected row, and a row
+occurs at most a few times, so that shuffle cannot skew.
 """
 
 from __future__ import annotations
@@ -27,12 +27,12 @@ def distinct_purchases(purchases: DataFrame, columns=None) -> DataFrame:
     """One row per ``transaction_id``; repeated deliveries of a purchase count once.
 
     Repeated deliveries are identical rows, so a ``distinct`` over the needed
-    columns removes them exactly. It runs as a hash aggregate (no sort of the
-    fact table), and because every column is a grouping key the optimizer
-    cannot prune it differently for different consumers, so one shuffle is
-    shared when a job reads the result twice. ``columns`` narrows the
-    projection before the shuffle. Without ``columns`` all columns are kept and
-    ``loaded_at`` is the earliest delivery's.
+    columns removes them exactly. It runs as a hash aggregate with partial
+    de-duplication before the shuffle (``dropDuplicates`` on the id alone would
+    carry the text columns through ``first`` and plan a sort of the fact
+    table). ``columns`` narrows the projection before the shuffle. Without
+    ``columns`` all columns are kept and ``loaded_at`` is the earliest
+    delivery's.
     """
     if columns is not None:
         keep = ["transaction_id"] + [c for c in columns if c != "transaction_id"]
