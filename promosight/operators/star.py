@@ -1,10 +1,9 @@
 """The enriched purchase table: purchases left-joined to their three dimensions.
 
-Join methods are left to Spark: a dimension whose estimated size is under
-``spark.sql.autoBroadcastJoinThreshold`` is broadcast (campaigns always is, it
-is a fixed list of runs), larger ones are shuffle-joined, and adaptive execution
-re-plans at run time, converting to a broadcast when the real size is small and
-splitting skewed partitions such as the one holding a reseller account's rows.
+A dimension is broadcast when a row count shows it within ``BROADCAST_MAX_ROWS``
+(the campaign list, a fixed set of runs, always is). A larger dimension is
+shuffle-joined: fact rows with a null key skip that join, and adaptive execution
+splits skewed partitions such as the one holding a reseller account's rows.
 """
 
 from __future__ import annotations
