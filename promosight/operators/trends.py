@@ -266,3 +266,38 @@ SELECT month, promo_avg_margin, nonpromo_avg_margin, nonpromo_avg_margin - promo
        CASE WHEN nonpromo_avg_margin <> 0
             THEN (nonpromo_avg_margin - promo_avg_margin) / nonpromo_avg_margin * 100 END AS erosion_pct
 FROM m WHERE month IS NOT NULL"""
+
+
+def brand_tier_dependency(purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product brand tier: purchases, full-price share, mean discount and margin, promotional revenue share.
+
+    Purchases are summarised per product first (combined map-side), then joined
+    to the product table once per product.
+    """
+    facts = distinct_purchases(purchases, ["product_id", "purchased_at_full_price", "discount_pct", "margin",
+                                           "revenue", "is_promotional"])
+    fp = F.col("purchased_at_full_price").cast("double")
+    per_product = facts.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(fp).alias("fp_sum"), F.count(fp).alias("fp_n"),
+        F.sum("discount_pct").alias("d_sum"), F.count("discount_pct").alias("d_n"),
+        F.sum("margin").alias("m_sum"), F.count("margin").alias("m_n"),
+        F.sum("revenue").alias("rev"), F.sum(_promo_rev()).alias("prev"))
+    tiers = product_dimension(products, ["brand_tier"]).where(F.col("brand_tier").isNotNull())
+    agg = per_product.join(tiers, "product_id").groupBy("brand_tier").agg(
+        *[F.sum(c).alias(c) for c in ("n", "fp_sum", "fp_n", "d_sum", "d_n", "m_sum", "m_n")],
+        F.coalesce(F.sum("rev"), F.lit(0.0)).alias("rev"), F.coalesce(F.sum("prev"), F.lit(0.0)).alias("prev"))
+    return agg.select("brand_tier", F.col("n").cast("bigint").alias("purchases"),
+                      (ratio("fp_sum", "fp_n") * 100).alias("full_price_pct"),
+                      ratio("d_sum", "d_n").alias("avg_discount"),
+                      ratio("m_sum", "m_n").alias("avg_margin"),
+                      (ratio("prev", "rev") * 100).alias("promo_revenue_share_pct"))
+
+
+BRAND_TIER_DEPENDENCY_SQL = """WITH p AS (SELECT DISTINCT * FROM purchases)
+SELECT pr.brand_tier, count(*)::BIGINT AS purchases,
+       avg(p.purchased_at_full_price::DOUBLE) * 100 AS full_price_pct,
+       avg(p.discount_pct) AS avg_discount, avg(p.margin) AS avg_margin,
+       CASE WHEN coalesce(sum(p.revenue), 0) <> 0
+            THEN coalesce(sum(p.revenue) FILTER (WHERE p.is_promotional), 0) / sum(p.revenue) * 100 END
+           AS promo_revenue_share_pct
+FROM p JOIN products pr USING (product_id) WHERE pr.brand_tier IS NOT NULL GROUP BY pr.brand_tier"""

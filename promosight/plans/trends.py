@@ -31,3 +31,7 @@ def discount_band_response(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_margin_erosion(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.monthly_margin_erosion(read_table(spark, data_dir, "purchases"))
+
+
+def brand_tier_dependency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tr.brand_tier_dependency(read_table(spark, data_dir, "purchases"), read_table(spark, data_dir, "products"))

@@ -17,6 +17,7 @@ CASES = [
     ("customer_feature_snapshots", tr.CUSTOMER_FEATURE_SNAPSHOTS_SQL, ["snapshot_date", "customer_id"]),
     ("discount_band_response", tr.DISCOUNT_BAND_RESPONSE_SQL, ["category", "discount_band"]),
     ("monthly_margin_erosion", tr.MONTHLY_MARGIN_EROSION_SQL, ["month"]),
+    ("brand_tier_dependency", tr.BRAND_TIER_DEPENDENCY_SQL, ["brand_tier"]),
 ]
 
 
