@@ -126,3 +126,11 @@ def test_report_views_are_consistent(spark, sf001):
     written = jobs.campaign_fatigue_report(spark, sf001)
     assert written.count() == len(prof)
     assert written.where(F.size("x") != F.col("n")).count() == 0
+
+
+@pytest.mark.parametrize("n", [5, 12, 18, 24, 36, 42, 50])
+def test_smoothing_keeps_constant_series_constant(spark, n):
+    # Widths 3 to 7 with mirrored edges: every smoothed point of a constant series is the constant.
+    curves = fa.fatigue_curves(_series(spark, [2.345] * n, [12.5] * n)).collect()
+    assert len(curves) == n
+    assert {r.conv_smooth for r in curves} == {2.345} and {r.disc_smooth for r in curves} == {12.5}
