@@ -134,3 +134,24 @@ def test_smoothing_keeps_constant_series_constant(spark, n):
     curves = fa.fatigue_curves(_series(spark, [2.345] * n, [12.5] * n)).collect()
     assert len(curves) == n
     assert {r.conv_smooth for r in curves} == {2.345} and {r.disc_smooth for r in curves} == {12.5}
+
+
+def test_smoothing_random_series_against_brute_force(spark):
+    rng = np.random.default_rng(11)
+    rows, expected = [], {}
+    for t in range(40):
+        n = int(rng.integers(5, 61))
+        conv = [round(float(v), 3) for v in rng.uniform(0, 5, n)]
+        disc = [round(float(v), 2) for v in rng.uniform(5, 35, n)]
+        # Run numbers with gaps: smoothing follows position, not the number.
+        numbers = sorted(rng.choice(200, n, replace=False) + 1)
+        for i in range(n):
+            rows.append((f"T{t}", f"C{t}-{i}", int(numbers[i]), i, n, conv[i], disc[i]))
+        expected[f"T{t}"] = (smooth(conv, n), smooth(disc, n))
+    series = spark.createDataFrame(rows, "campaign_type string, campaign_id string, campaign_number_of_type int, "
+                                         "pos int, n int, conversion_rate double, discount_pct double")
+    got = fa.fatigue_curves(series).toPandas()
+    for t, (conv_s, disc_s) in expected.items():
+        mine = got[got.campaign_type == t].sort_values("pos")
+        assert mine.conv_smooth.tolist() == conv_s
+        assert mine.disc_smooth.tolist() == disc_s
