@@ -8,9 +8,11 @@ fits with a t-test p-value evaluated as a JVM expression, and curves are
 centred moving means with mirrored edges, computed by expanding each run into
 its window positions and joining back.
 
-Curve values are rounded at every stage, as the published figures are; means of
-rounded values are taken in exact decimal arithmetic so that ties round
-half-to-even on the true value rather than on binary noise.
+Curve values are rounded at every stage, as the published figures are. Single
+values are rounded as doubles, scaled first (as NumPy does); means of rounded
+values are taken in exact decimal arithmetic, so a mean that falls exactly on a
+tie rounds half-to-even on its true value rather than on the binary noise of one
+particular summation order.
 """
 
 from __future__ import annotations
@@ -133,7 +135,7 @@ def fatigue_curves(series: DataFrame) -> DataFrame:
         F.bround(F.col("ds") / F.col("w"), 3).cast("double").alias("disc_smooth"))
     return (series.join(smooth, ["campaign_type", "pos"])
             .select("campaign_type", "pos", "campaign_number_of_type",
-                    F.bround(_exact("conversion_rate"), 2).cast("double").alias("conv_raw"),
+                    round_half_even("conversion_rate", 2).alias("conv_raw"),
                     "conv_smooth", "disc_smooth", "discount_pct"))
 
 

@@ -155,3 +155,10 @@ def test_smoothing_random_series_against_brute_force(spark):
         mine = got[got.campaign_type == t].sort_values("pos")
         assert mine.conv_smooth.tolist() == conv_s
         assert mine.disc_smooth.tolist() == disc_s
+
+
+def test_raw_conversion_rounds_like_scaled_doubles(spark):
+    # Values on a decimal tie at 2 places round as NumPy rounds doubles: scale, then half-to-even.
+    values = [1.735, 1.745, 0.015, 2.675, 1.005, 0.125]
+    curves = fa.fatigue_curves(_series(spark, values)).orderBy("pos").collect()
+    assert [r.conv_raw for r in curves] == [float(np.round(v, 2)) for v in values]
