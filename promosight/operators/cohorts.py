@@ -64,21 +64,9 @@ def _danger_q():
     return F.create_map(*pairs)
 
 
-def exact_quantiles(values: DataFrame, quantiles: dict, accuracy: int = 100_000) -> DataFrame:
-    """Exact linearly interpolated quantile of ``value`` per ``metric``, without one big task.
-
-    ``values`` has columns ``metric`` and ``value``; ``quantiles`` maps a metric
-    to its quantile. A mergeable sketch (``percentile_approx``, rank error at
-    most N/accuracy) gives two values that bracket the wanted ranks; rows
-    below the bracket are only counted, and the values inside it (about
-    4N/accuracy rows, fewer after grouping equal values) are ranked exactly.
-    Should a bracket miss, the metric falls back to its full value range.
-    """
-    qmap = F.create_map(*[x for k, v in quantiles.items() for x in (F.lit(k), F.lit(float(v)))])
-    # Read three times below (sketch, bracket check, exact ranking), so checkpointed once.
-    vals = materialize(values.where(F.col("value").isNotNull()).select("metric", "value")
-                       .withColumn("q", qmap[F.col("metric")]))
-    margin = 2.0 / accuracy
+def _bracket(vals: DataFrame, quantiles: dict, accuracy: int, margin: float) -> DataFrame:
+    """Per metric: the wanted ranks, sketch values ``lo``/``hi`` around them, rows below ``lo``
+    and whether the bracket really holds the ranks (``ok``)."""
     levels = sorted(set(float(q) for q in quantiles.values()))
     pcts = [x for q in levels for x in (max(q - margin, 0.0), min(q + margin, 1.0))]
     slot = F.create_map(*[x for k, v in quantiles.items() for x in (F.lit(k), F.lit(levels.index(float(v))))])
@@ -91,12 +79,33 @@ def exact_quantiles(values: DataFrame, quantiles: dict, accuracy: int = 100_000)
               .withColumn("lo_rank", F.floor("pos").cast("long"))
               .withColumn("hi_rank", F.ceil("pos").cast("long"))
               .withColumn("lo", F.element_at("ab", i * 2 + 1)).withColumn("hi", F.element_at("ab", i * 2 + 2)))
-    # Verify each bracket: count rows below it and inside it; widen to the full range if it misses.
     tally = vals.join(F.broadcast(bounds.select("metric", "lo", "hi")), "metric").groupBy("metric").agg(
         F.count_if(F.col("value") < F.col("lo")).alias("below"),
         F.count_if(F.col("value") <= F.col("hi")).alias("upto"))
-    checked = bounds.join(tally, "metric").withColumn(
-        "ok", (F.col("below") <= F.col("lo_rank")) & (F.col("upto") > F.col("hi_rank")))
+    return bounds.join(tally, "metric").withColumn(
+        "ok", (F.col("below") <= F.col("lo_rank")) & (F.col("upto") > F.col("hi_rank"))).drop("ab")
+
+
+def exact_quantiles(values: DataFrame, quantiles: dict, accuracy: int = 100_000) -> DataFrame:
+    """Exact linearly interpolated quantile of ``value`` per ``metric``, without one big task.
+
+    ``values`` has columns ``metric`` and ``value``; ``quantiles`` maps a metric
+    to its quantile. A mergeable sketch (``percentile_approx``, rank error at
+    most N/accuracy) gives two values that bracket the wanted ranks; rows
+    below the bracket are only counted, and the values inside it (about
+    4N/accuracy rows, fewer after grouping equal values) are ranked exactly.
+    A bracket that misses is widened tenfold, twice; only then does the metric
+    fall back to its full value range.
+    """
+    qmap = F.create_map(*[x for k, v in quantiles.items() for x in (F.lit(k), F.lit(float(v)))])
+    # Read three times below (sketch, bracket check, exact ranking), so checkpointed once.
+    vals = materialize(values.where(F.col("value").isNotNull()).select("metric", "value")
+                       .withColumn("q", qmap[F.col("metric")]))
+    # Bracket each wanted rank with the sketch; widen the bracket tenfold if one misses.
+    for margin in (2.0 / accuracy, 20.0 / accuracy, 200.0 / accuracy):
+        checked = materialize(_bracket(vals, quantiles, accuracy, margin))
+        if checked.where(~F.col("ok")).limit(1).count() == 0:
+            break
     checked = (checked.withColumn("lo", F.when(F.col("ok"), F.col("lo")).otherwise(F.col("vmin")))
                .withColumn("hi", F.when(F.col("ok"), F.col("hi")).otherwise(F.col("vmax")))
                .withColumn("below", F.when(F.col("ok"), F.col("below")).otherwise(F.lit(0)))
