@@ -145,22 +145,35 @@ def _edge_mean(col: str, first: bool):
     return F.bround(F.sum(value) / F.count(value), 2).cast("double")
 
 
-def fatigue_profile(series: DataFrame) -> DataFrame:
-    """One row per campaign type: trend, first/last-five means, decay, escalation, curves and verdicts."""
-    curves = fatigue_curves(series).join(series.select("campaign_type", "pos", "n"), ["campaign_type", "pos"])
-    point = F.struct("pos", F.col("campaign_number_of_type").alias("x"), "conv_raw", "conv_smooth", "disc_smooth")
-    shaped = curves.groupBy("campaign_type").agg(
+def first_last_means(curves: DataFrame) -> DataFrame:
+    """Per type: means of the first five and last five smoothed points, rounded to 2 places.
+
+    ``curves`` needs ``n`` beside the curve columns; the two sets overlap when
+    a type has fewer than ten runs.
+    """
+    return curves.groupBy("campaign_type").agg(
         _edge_mean("conv_smooth", True).alias("first5_conv"),
         _edge_mean("conv_smooth", False).alias("last5_conv"),
         _edge_mean("disc_smooth", True).alias("first5_disc"),
-        _edge_mean("disc_smooth", False).alias("last5_disc"),
-        F.array_sort(F.collect_list(point)).alias("_points"))
-    trend = conversion_trend(series)
+        _edge_mean("disc_smooth", False).alias("last5_disc"))
+
+
+def decay_and_escalation(means: DataFrame) -> DataFrame:
+    """Add ``decay_pct`` (0 unless the first-five conversion is positive) and ``disc_escalation``."""
     f5c, l5c = F.col("first5_conv"), F.col("last5_conv")
     decay = F.when(f5c > 0, round_half_even((f5c - l5c) / f5c * 100, 1)).otherwise(F.lit(0.0))
-    prof = (trend.join(shaped, "campaign_type")
-            .withColumn("decay_pct", decay)
-            .withColumn("disc_escalation", round_half_even(F.col("last5_disc") - F.col("first5_disc"), 1))
+    return (means.withColumn("decay_pct", decay)
+            .withColumn("disc_escalation", round_half_even(F.col("last5_disc") - F.col("first5_disc"), 1)))
+
+
+def fatigue_profile(series: DataFrame) -> DataFrame:
+    """One row per campaign type: trend, first/last-five means, decay, escalation, curves and verdicts."""
+    curves = fatigue_curves(series).join(series.select("campaign_type", "pos", "n"), ["campaign_type", "pos"])
+    point = F.struct("pos", F.col("campaign_number_of_type").alias("x"), "conv_raw", "conv_smooth", "disc_smooth")
+    shaped = curves.groupBy("campaign_type").agg(F.array_sort(F.collect_list(point)).alias("_points"))
+    prof = (conversion_trend(series)
+            .join(decay_and_escalation(first_last_means(curves)), "campaign_type")
+            .join(shaped, "campaign_type")
             .withColumn("x", F.transform("_points", lambda p: p["x"]))
             .withColumn("conv_raw", F.transform("_points", lambda p: p["conv_raw"]))
             .withColumn("conv_smooth", F.transform("_points", lambda p: p["conv_smooth"]))
@@ -181,8 +194,15 @@ def fatigue_verdicts(profile: DataFrame) -> DataFrame:
 
 
 def campaign_fatigue_report(purchases: DataFrame, campaigns: DataFrame, min_runs: int = 5) -> DataFrame:
-    """The fatigue profile of every campaign type with at least ``min_runs`` rated runs."""
-    return fatigue_profile(campaign_series(campaign_conversion(purchases, campaigns), min_runs))
+    """The fatigue profile of every campaign type with at least ``min_runs`` rated runs.
+
+    The per-run conversion table (one row per campaign run) is checkpointed, so
+    the purchases are scanned once although the profile reads the runs several
+    times.
+    """
+    from promosight.session import materialize
+
+    return fatigue_profile(campaign_series(materialize(campaign_conversion(purchases, campaigns)), min_runs))
 
 
 def first_last_gap(profile: DataFrame) -> DataFrame:

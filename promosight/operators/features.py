@@ -83,30 +83,49 @@ def population_scalars(aggregates: DataFrame) -> DataFrame:
         F.max("last_purchase_date").alias("snapshot_date"))
 
 
+def promo_ratios(agg: DataFrame) -> DataFrame:
+    """Add ``promo_dependency_ratio`` and ``full_price_rate``: shares of purchases, rounded to 4 places."""
+    return (agg
+            .withColumn("promo_dependency_ratio",
+                        round_half_even(ratio("promo_transactions", "total_transactions"), 4))
+            .withColumn("full_price_rate",
+                        round_half_even(ratio("full_price_transactions", "total_transactions"), 4)))
+
+
+def margin_erosion(agg: DataFrame) -> DataFrame:
+    """Add ``margin_erosion_ratio = r4(clip(1 - avg_margin / baseline_margin, 0, 1))``; null stays null."""
+    erosion = clip_unit(F.lit(1.0) - F.try_divide(F.col("avg_margin"), F.col("baseline_margin")))
+    return agg.withColumn("margin_erosion_ratio", round_half_even(erosion, 4))
+
+
+def purchase_cadence(agg: DataFrame) -> DataFrame:
+    """Add ``customer_lifetime_days`` and ``purchase_frequency`` (purchases per 30 days, at least one period)."""
+    lifetime = F.datediff("last_purchase_date", "first_purchase_date")
+    months = lifetime / F.lit(30.0)
+    span = F.when(months.isNull(), F.lit(None)).when(months < 1, F.lit(1.0)).otherwise(months)
+    return (agg.withColumn("customer_lifetime_days", lifetime)
+            .withColumn("purchase_frequency", round_half_even(F.col("total_transactions") / span, 4)))
+
+
+def customer_recency(agg: DataFrame) -> DataFrame:
+    """Add ``recency_days``: days from the customer's last purchase to ``snapshot_date`` (no wall clock)."""
+    return agg.withColumn("recency_days", F.datediff("snapshot_date", "last_purchase_date"))
+
+
+def discount_hunger(agg: DataFrame) -> DataFrame:
+    """Add ``discount_hunger_score = r4(0.5 * promo_dependency_ratio + 0.5 * avg_discount_pct / 100)``,
+    from the already rounded ratio."""
+    score = F.lit(0.5) * F.col("promo_dependency_ratio") + F.lit(0.5) * (F.col("avg_discount_pct") / F.lit(100.0))
+    return agg.withColumn("discount_hunger_score", round_half_even(score, 4))
+
+
 def derive_ratios(agg: DataFrame) -> DataFrame:
     """Add the rounded ratios, erosion, cadence, recency and hunger score.
 
     Expects ``baseline_margin`` and ``snapshot_date`` columns. Rounding is part
     of the result: the hunger score is computed from the already rounded ratio.
     """
-    lifetime = F.datediff("last_purchase_date", "first_purchase_date")
-    months = lifetime / F.lit(30.0)
-    span = F.when(months.isNull(), F.lit(None)).when(months < 1, F.lit(1.0)).otherwise(months)
-    return (agg
-            .withColumn("promo_dependency_ratio",
-                        round_half_even(ratio("promo_transactions", "total_transactions"), 4))
-            .withColumn("full_price_rate",
-                        round_half_even(ratio("full_price_transactions", "total_transactions"), 4))
-            .withColumn("margin_erosion_ratio",
-                        round_half_even(clip_unit(F.lit(1.0) - F.try_divide(F.col("avg_margin"),
-                                                                            F.col("baseline_margin"))), 4))
-            .withColumn("customer_lifetime_days", lifetime)
-            .withColumn("purchase_frequency",
-                        round_half_even(F.col("total_transactions") / span, 4))
-            .withColumn("recency_days", F.datediff("snapshot_date", "last_purchase_date"))
-            .withColumn("discount_hunger_score",
-                        round_half_even(F.lit(0.5) * F.col("promo_dependency_ratio")
-                                        + F.lit(0.5) * (F.col("avg_discount_pct") / F.lit(100.0)), 4)))
+    return discount_hunger(customer_recency(purchase_cadence(margin_erosion(promo_ratios(agg)))))
 
 
 def encode_attributes(df: DataFrame) -> DataFrame:
