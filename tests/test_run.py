@@ -16,3 +16,21 @@ def test_run_resumes(spark, sf0001):
     second = {r.step: r for r in ingest.promo_analytics_run(spark, sf0001, out).collect()}
     assert all(r.status == "skipped" for r in second.values())
     assert {k: r.rows for k, r in second.items()} == {k: r.rows for k, r in first.items()}
+
+
+def test_enriched_table_is_partitioned_by_year(spark, sf0001):
+    import os
+    out = tempfile.mkdtemp(prefix="master-")
+    master = ingest.build_master_purchases(spark, sf0001, f"{out}/master")
+    years = sorted(d for d in os.listdir(f"{out}/master") if d.startswith("year="))
+    assert years and all(d.split("=")[1] in {"2021", "2022", "2023", "2024", "__HIVE_DEFAULT_PARTITION__"}
+                         for d in years)
+    assert master.count() == master.select("transaction_id").distinct().count()
+
+
+def test_curated_purchases_are_partitioned_by_month(spark, sf0001):
+    import os
+    out = tempfile.mkdtemp(prefix="curated-")
+    ingest.ingest_purchases(spark, sf0001, f"{out}/cur", f"{out}/bad")
+    months = [d for d in os.listdir(f"{out}/cur") if d.startswith("month=")]
+    assert len(months) == 48
