@@ -23,3 +23,29 @@ def test_quality_matches_sql(spark, sf001, duck001, name, sql, keys):
 def test_every_rule_reported(spark, sf001):
     rules = [r.rule for r in jobs.purchase_quality_report(spark, sf001).collect()]
     assert sorted(rules) == sorted(qa.QUALITY_RULES)
+
+
+def test_each_rule_on_hand_rows(spark):
+    import datetime as dt
+    from promosight.sources.tables import CAMPAIGNS, CUSTOMERS, PRODUCTS, PURCHASES
+    t = dt.datetime
+    rows = [
+        ("A", 1, 10, "K1", "2024-01-05", 10.0, 1.0, 5.0, True, False, None, 1, t(2024, 1, 6)),
+        ("A", 1, 10, "K1", "2024-01-05", 10.0, 1.0, 5.0, True, False, None, 1, t(2024, 1, 6)),   # copy
+        ("B", 1, 10, None, "2024-13-01", 10.0, 1.0, 0.0, False, True, None, 1, t(2024, 1, 6)),   # bad date
+        ("C", 1, 10, None, "2024-01-05", None, 1.0, 0.0, False, True, None, 1, t(2024, 1, 6)),   # no revenue
+        ("D", 1, 10, None, "2024-01-05", 10.0, 1.0, 120.0, True, False, None, 1, t(2024, 1, 6)),  # discount
+        ("E", None, 10, None, "2024-01-05", 10.0, 1.0, 0.0, False, True, None, 1, t(2024, 1, 6)),  # guest
+        ("F", 7, 99, "K9", "2024-01-05", 10.0, 1.0, 0.0, False, True, None, 1, t(2024, 1, 13)),   # 3 unknown keys
+        ("G", 1, 10, None, "2024-01-05", 10.0, 1.0, 0.0, False, True, None, 1, t(2024, 1, 13, 0, 0, 1)),  # late
+    ]
+    customers = spark.createDataFrame([(1, 30, "F", "Tier 1", "Budget", 5.0, "Gold", "App", "Healthy")], CUSTOMERS)
+    products = spark.createDataFrame([(10, "Kettle", "Home & Kitchen", "Small", "Mid", 10.0)], PRODUCTS)
+    campaigns = spark.createDataFrame(
+        [("K1", "Run 1", "Flash Sale", "Email", dt.date(2024, 1, 1), dt.date(2024, 1, 9), 10.0, "All", 1, 5.0, 100)],
+        CAMPAIGNS)
+    report = {r.rule: r.rows_failing for r in qa.purchase_quality_report(
+        spark.createDataFrame(rows, PURCHASES), customers, products, campaigns).collect()}
+    assert report == {"repeated_row": 1, "bad_date": 1, "null_revenue": 1, "discount_out_of_range": 1,
+                      "null_customer": 1, "unknown_customer": 1, "unknown_product": 1, "unknown_campaign": 1,
+                      "late_load": 1}
