@@ -32,3 +32,23 @@ def test_quarter_ends():
     ends = tr.quarter_ends(dt.date(2021, 3, 31), dt.date(2024, 12, 31))
     assert len(ends) == 16 and ends[0] == dt.date(2021, 3, 31) and ends[1] == dt.date(2021, 6, 30)
     assert ends[-1] == dt.date(2024, 12, 31)
+
+
+def test_snapshots_on_hand_rows(spark):
+    from promosight.sources.tables import PURCHASES
+    t = dt.datetime
+    rows = [
+        ("A", 1, 10, None, "2020-12-31", 10.0, 1.0, 0.0, False, True, None, 1, t(2021, 1, 1)),   # before 2021
+        ("B", 1, 10, "K", "2021-05-10", 10.0, 1.0, 20.0, True, False, None, 1, t(2021, 5, 11)),
+        ("C", 1, 10, None, "2025-01-02", 10.0, 1.0, 0.0, False, True, None, 1, t(2025, 1, 3)),   # after the last
+        ("D", None, 10, None, "2021-02-01", 10.0, 1.0, 0.0, False, True, None, 1, t(2021, 2, 2)),  # no customer
+    ]
+    snaps = tr.customer_feature_snapshots(spark.createDataFrame(rows, PURCHASES)).orderBy("snapshot_date").collect()
+    assert len(snaps) == 16 and {r.customer_id for r in snaps} == {1}
+    first, second, last = snaps[0], snaps[1], snaps[-1]
+    assert (first.snapshot_date, first.total_transactions, first.promo_dependency_ratio) == (dt.date(2021, 3, 31), 1, 0.0)
+    assert first.recency_days == 90
+    assert (second.snapshot_date, second.total_transactions, second.promo_dependency_ratio) == \
+        (dt.date(2021, 6, 30), 2, 0.5)
+    assert (second.avg_discount_pct, second.discount_hunger_score, second.recency_days) == (10.0, 0.3, 51)
+    assert (last.snapshot_date, last.total_transactions, last.recency_days) == (dt.date(2024, 12, 31), 2, 1331)
