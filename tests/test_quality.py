@@ -49,3 +49,19 @@ def test_each_rule_on_hand_rows(spark):
     assert report == {"repeated_row": 1, "bad_date": 1, "null_revenue": 1, "discount_out_of_range": 1,
                       "null_customer": 1, "unknown_customer": 1, "unknown_product": 1, "unknown_campaign": 1,
                       "late_load": 1}
+
+
+def test_late_arrival_on_hand_rows(spark):
+    import datetime as dt
+    from promosight.sources.tables import PURCHASES
+    t = dt.datetime
+    rows = [
+        ("A", 1, 10, None, "2024-01-01", 10.0, 1.0, 0.0, False, True, None, 1, t(2024, 1, 3, 9)),   # 2 days
+        ("A", 1, 10, None, "2024-01-01", 10.0, 1.0, 0.0, False, True, None, 1, t(2024, 1, 3, 9)),   # its copy
+        ("B", 1, 10, None, "2023-12-31 23:00:00", 10.0, 1.0, 0.0, False, True, None, 1, t(2024, 1, 3, 10)),  # 3
+        ("C", 1, 10, None, None, 10.0, 1.0, 0.0, False, True, None, 1, t(2024, 1, 4, 1)),             # undated
+    ]
+    out = {r.load_date: r for r in qa.late_arrival_report(spark.createDataFrame(rows, PURCHASES)).collect()}
+    jan3, jan4 = out[dt.date(2024, 1, 3)], out[dt.date(2024, 1, 4)]
+    assert (jan3.rows, jan3.purchases, jan3.late_rows, jan3.max_lateness_days) == (3, 2, 1, 3)
+    assert (jan4.rows, jan4.purchases, jan4.late_rows, jan4.max_lateness_days) == (1, 1, 0, None)
