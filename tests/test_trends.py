@@ -52,3 +52,22 @@ def test_snapshots_on_hand_rows(spark):
         (dt.date(2021, 6, 30), 2, 0.5)
     assert (second.avg_discount_pct, second.discount_hunger_score, second.recency_days) == (10.0, 0.3, 51)
     assert (last.snapshot_date, last.total_transactions, last.recency_days) == (dt.date(2024, 12, 31), 2, 1331)
+
+
+def test_cohorts_on_hand_rows(spark):
+    from promosight.sources.tables import PURCHASES
+    t = dt.datetime
+    rows = [
+        ("A", 1, 10, None, "2021-03-01", 100.0, 1.0, 0.0, False, True, None, 1, t(2021, 3, 2)),
+        ("B", 1, 10, "K", "2022-03-01", 50.0, 1.0, 10.0, True, False, None, 1, t(2022, 3, 2)),
+        ("C", 2, 10, "K", "2022-05-01", 30.0, 1.0, 10.0, True, False, None, 1, t(2022, 5, 2)),
+        ("C", 2, 10, "K", "2022-05-01", 30.0, 1.0, 10.0, True, False, None, 1, t(2022, 5, 2)),   # copy
+        ("D", 2, 10, None, None, 70.0, 1.0, 0.0, False, True, None, 1, t(2022, 6, 2)),          # undated
+        ("E", None, 10, None, "2021-01-01", 5.0, 1.0, 0.0, False, True, None, 1, t(2021, 1, 2)),   # guest
+    ]
+    out = {(r.cohort_year, r.year): r for r in
+           tr.cohort_promo_share_by_year(spark.createDataFrame(rows, PURCHASES)).collect()}
+    assert set(out) == {(2021, 2021), (2021, 2022), (2022, 2022)}
+    assert (out[(2021, 2021)].customers, out[(2021, 2021)].promo_share_pct) == (1, 0.0)
+    assert (out[(2021, 2022)].revenue, out[(2021, 2022)].promo_share_pct) == (50.0, 100.0)
+    assert (out[(2022, 2022)].customers, out[(2022, 2022)].revenue) == (1, 30.0)
