@@ -121,3 +121,20 @@ def test_stratified_split_equals_brute_force(spark):
     for label, grp in hashed.groupby("label"):
         expected |= set(grp.sort_values(["h", "customer_id"]).customer_id.head(quotas[label]))
     assert set(got[got == "test"].index) == expected
+
+
+def test_cohort_comparison_edge_rules(spark):
+    feats = spark.createDataFrame(
+        [(1, 0.5, 0.2, 10.0, 25.0), (2, 0.5, 0.8, 30.0, None), (3, 0.2, 0.5, 20.0, 5.0)],
+        "customer_id bigint, promo_dependency_ratio double, full_price_rate double, "
+        "avg_discount_pct double, avg_campaign_exposure double")
+    bench = spark.createDataFrame([("promo_dependency", 50.0, 60.0), ("full_price", 50.0, 30.0),
+                                   ("discount", 20.0, 25.0), ("exposure", 30.0, 40.0)],
+                                  "metric string, mean_pct double, danger_pct double")
+    out = {(r.customer_id, r.metric): r for r in co.cohort_comparison(feats, bench).collect()}
+    assert out[(1, "promo_dependency")].is_bad is False          # equal to the mean
+    assert out[(1, "full_price")].is_bad is True                 # below the mean is bad here
+    assert out[(2, "full_price")].is_bad is False
+    assert out[(2, "discount")].gap_points == pytest.approx(10.0) and out[(2, "discount")].is_bad is True
+    assert out[(2, "exposure")].value_pct is None and out[(2, "exposure")].is_bad is None
+    assert out[(3, "exposure")].value_pct == pytest.approx(10.0)
