@@ -138,3 +138,22 @@ def test_cohort_comparison_edge_rules(spark):
     assert out[(2, "discount")].gap_points == pytest.approx(10.0) and out[(2, "discount")].is_bad is True
     assert out[(2, "exposure")].value_pct is None and out[(2, "exposure")].is_bad is None
     assert out[(3, "exposure")].value_pct == pytest.approx(10.0)
+
+
+def test_profile_features_form_defaults(spark):
+    from promosight.sources.tables import PROFILES
+    import datetime as dt
+    # A what-if profile with the what-if form's default values, and one with dirty text and no margin.
+    rows = [(1, 35, "Premium", "Tier 1", "Gold", "App", 5.0, 40, 0.4, 10.0, 20.0, 15000.0, 4000.0, 30, 10.0, 20,
+             20.0, dt.datetime(2025, 1, 5)),
+            (2, None, " budget", "TIER 3", None, "Kiosk", 5.0, 10, 1.0, 30.0, 35.0, 500.0, None, 400, 50.0, 50,
+             0.0, dt.datetime(2025, 2, 5))]
+    out = {r.profile_id: r for r in co.profile_features(spark.createDataFrame(rows, PROFILES)).collect()}
+    a, b = out[1], out[2]
+    assert a.full_price_rate == pytest.approx(0.6)
+    assert a.margin_erosion_ratio == pytest.approx(1 - 4000 / 5897)
+    assert a.purchase_frequency == pytest.approx(40 / (335 / 30))
+    assert a.discount_hunger_score == pytest.approx(0.25)
+    assert (a.city_tier_enc, a.segment_enc, a.loyalty_tier_enc, a.channel_enc) == (1, 1, 1, 1)
+    assert b.margin_erosion_ratio is None and b.purchase_frequency == 10
+    assert (b.city_tier_enc, b.segment_enc, b.loyalty_tier_enc, b.channel_enc) == (3, 3, None, None)
