@@ -100,3 +100,20 @@ def test_top_products_bounds(spark, sf0001):
     ranked = ex.discount_dependent_products(stats, n=5, min_txns=1).toPandas()
     assert list(ranked["rank"]) == [1, 2, 3, 4, 5]
     assert ranked.full_price_rate.is_monotonic_increasing
+
+
+def test_addicted_share_of_customers_versus_rows(spark):
+    import datetime as dt
+    from promosight.sources.tables import CUSTOMERS, PRODUCTS, PURCHASES
+    t = dt.datetime
+    rows = [(f"T{i}", 1, 10, None, "2023-03-0" + str(i + 1), 10.0, 2.0, 5.0, True, False, None, 3, t(2023, 3, 9))
+            for i in range(3)]
+    rows.append(("T9", 2, 10, None, "2023-03-05", 10.0, 4.0, 0.0, False, True, None, 1, t(2023, 3, 9)))
+    customers = spark.createDataFrame([(1, 30, "F", "Tier 1", "Budget", 5.0, "Gold", "App", "Addicted"),
+                                       (2, 40, "M", "Tier 1", "Budget", 5.0, "Gold", "App", "Healthy")], CUSTOMERS)
+    products = spark.createDataFrame([(10, "Kettle", "Home & Kitchen", "Small", "Mid", 10.0)], PRODUCTS)
+    sl = ex.filter_slice(spark.createDataFrame(rows, PURCHASES), customers, products)
+    assert ex.slice_kpis(sl).first().addicted_pct == 50.0
+    grid = {r.metric: r for r in ex.city_segment_matrix(sl).collect()}
+    assert grid["addicted_pct"].Budget == 75.0 and grid["addicted_pct"].Premium is None
+    assert grid["full_price_pct"].Budget == 25.0
