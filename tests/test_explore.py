@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from promosight.operators import explore as ex
 from promosight.plans import explore as jobs
@@ -117,3 +118,13 @@ def test_addicted_share_of_customers_versus_rows(spark):
     grid = {r.metric: r for r in ex.city_segment_matrix(sl).collect()}
     assert grid["addicted_pct"].Budget == 75.0 and grid["addicted_pct"].Premium is None
     assert grid["full_price_pct"].Budget == 25.0
+
+
+def test_minimum_purchases_and_tie_order(spark):
+    stats = spark.createDataFrame(
+        [(30, "A", "Toys", 49, 0.1), (20, "B", "Toys", 50, 0.1), (10, "C", "Toys", 80, 0.1), (40, "D", "Toys", 90, 0.05)],
+        "product_id bigint, product_name string, category string, total_txns bigint, full_price_rate double")
+    stats = (stats.withColumn("avg_discount", F.lit(1.0)).withColumn("avg_margin", F.lit(1.0))
+             .withColumn("total_revenue", F.lit(1.0)).withColumn("addicted_pct", F.lit(0.0)))
+    ranked = ex.discount_dependent_products(stats, n=5, min_txns=50).collect()
+    assert [(r.rank, r.product_id) for r in ranked] == [(1, 40), (2, 10), (3, 20)]
