@@ -10,8 +10,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from promosight.llm import packing, similar_texts, token_counts, toxicity
+from promosight.llm import packing, repeated_passages, similar_texts, token_counts, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,3 +43,9 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 of 100 four-word shingles or more."""
     return similar_texts.similar_groups(table(spark, data_dir, "documents"), size=4, percent=85)
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document, those in 35-word passages that occur elsewhere, and a digest of the rest."""
+    kept = repeated_passages.remove_repeated(table(spark, data_dir, "documents"), window=35)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text"), 256).alias("kept_sha256"))
