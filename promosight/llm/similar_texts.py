@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from promosight.llm.shared import connected_components, keep_listed
@@ -32,6 +32,8 @@ from promosight.session import materialize
 
 #: Odd factors; each gives another order of all shingles.
 ORDERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
+#: Share of its shingles that a set may leave out of the first ones, so as to skip its least common cells.
+SKIP_PERCENT = 3
 #: Texts of a cell that are compared at a time.
 BLOCK = 1000
 
@@ -58,9 +60,14 @@ def may_differ(n: int, percent: int) -> int:
     return n - -(-percent * n // 100)
 
 
-def first_shingles(shingles: np.ndarray, order: int, percent: int) -> np.ndarray:
-    """The first shingles under an order; partners share at least one of them."""
-    count = may_differ(len(shingles), percent) + 1
+def may_skip(n: int) -> int:
+    """How many of its first shingles a set of ``n`` may leave out when it is sent to cells."""
+    return SKIP_PERCENT * n // 100
+
+
+def first_shingles(shingles: np.ndarray, order: int, percent: int, spare: int = 0) -> np.ndarray:
+    """The first shingles under an order; partners share at least ``spare`` and one more of them."""
+    count = min(may_differ(len(shingles), percent) + 1 + spare, len(shingles))
     return shingles[np.argpartition(mix(shingles * np.uint64(order)), count - 1)[:count]]
 
 
@@ -107,18 +114,28 @@ def _set_rows(documents: DataFrame, size: int) -> DataFrame:
 
 
 def _cells(rows: DataFrame, percent: int) -> DataFrame:
-    """The cells (smallest set with a first shingle in common) that each set belongs to, if others do too."""
+    """The cells (smallest set with a first shingle in common) that each set belongs to, if others do too.
+
+    A set skips the cells that only a few of its first shingles lead to. To lose
+    no pair, more first shingles are used: as many as both partners may skip, the
+    other one being larger by no more than the threshold allows.
+    """
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column(0).to_numpy()
-            found = [first_shingles(np.frombuffer(s.as_py(), np.uint64), ORDERS[0], percent) for s in batch.column(1)]
+            sets = [np.frombuffer(s.as_py(), np.uint64) for s in batch.column(1)]
+            found = [first_shingles(s, ORDERS[0], percent, may_skip(len(s)) + SKIP_PERCENT * len(s) // percent) for s in sets]
             if found:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)),
-                                                  pa.array(np.repeat(keys, [len(f) for f in found]))], names=["shingle", "set"])
+                sizes = [len(f) for f in found]
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(np.repeat(keys, sizes)),
+                                                  pa.array(np.repeat([may_skip(len(s)) for s in sets], sizes))],
+                                                 names=["shingle", "set", "skip"])
 
-    pairs = materialize(rows.mapInArrow(first, "shingle long, set long"))
+    pairs = materialize(rows.mapInArrow(first, "shingle long, set long, skip long"))
     smallest = pairs.groupBy("shingle").agg(F.min("set").alias("cell"), F.max("set").alias("last")).where("cell < last")
-    return pairs.join(smallest.drop("last"), "shingle").select("cell", "set").distinct()
+    uses = pairs.join(smallest.drop("last"), "shingle").groupBy("set", "cell").agg(F.count("*").alias("uses"), F.first("skip").alias("skip"))
+    upto = F.sum("uses").over(Window.partitionBy("set").orderBy("uses", "cell"))
+    return materialize(uses.withColumn("upto", upto).where("upto > skip").select("cell", "set"))
 
 
 def linked_in_block(sets: list[np.ndarray], percent: int) -> np.ndarray:
