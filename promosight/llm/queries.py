@@ -12,7 +12,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promosight.llm import packing, repeated_passages, similar_texts, token_counts, toxicity
+from promosight.llm import (
+    benchmark_leaks,
+    near_vectors,
+    packing,
+    page_archive,
+    repeated_lines,
+    repeated_passages,
+    similar_texts,
+    token_counts,
+    toxicity,
+)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -49,3 +59,23 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document, those in 35-word passages that occur elsewhere, and a digest of the rest."""
     kept = repeated_passages.remove_repeated(table(spark, data_dir, "documents"), window=35)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text"), 256).alias("kept_sha256"))
+
+
+def repeated_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the runs of lines that an earlier document has."""
+    return repeated_lines.remove_repeated_lines(table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark items that each document contains, in their own words or slightly edited."""
+    return benchmark_leaks.find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of vectors with one label and a cosine of 0.98 or more."""
+    return near_vectors.link_vectors(table(spark, data_dir, "embeddings"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as found in a web archive that was written from the pages and read again."""
+    return page_archive.archive_pages(table(spark, data_dir, "pages"))
