@@ -17,6 +17,7 @@ from promosight.llm import (
     near_vectors,
     packing,
     page_archive,
+    personal_data,
     repeated_lines,
     repeated_passages,
     similar_texts,
@@ -79,3 +80,16 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page as found in a web archive that was written from the pages and read again."""
     return page_archive.archive_pages(table(spark, data_dir, "pages"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers in every document."""
+    found = personal_data.find_personal_data(table(spark, data_dir, "documents"))
+    kinds = F.array(*map(F.lit, personal_data.KINDS))
+
+    def written(spans: str):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["stop"])), ",")
+
+    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
+              for k, kind in enumerate(personal_data.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(written("base"), 256).alias("base_sha256"), written("spans").alias("spans"))

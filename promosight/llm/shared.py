@@ -17,9 +17,16 @@ def keep_listed(rows: DataFrame, listed: DataFrame, column: str) -> DataFrame:
     A short list is sent to all executors, so that ``rows`` need not be
     shuffled; a longer one is joined by shuffling both sides.
     """
-    if listed.count() <= BROADCAST_ROWS:
-        listed = F.broadcast(listed)
-    return rows.join(listed, column, "left_semi")
+    return rows.join(_sent(listed), column, "left_semi")
+
+
+def drop_listed(rows: DataFrame, listed: DataFrame, column: str) -> DataFrame:
+    """The rows whose ``column`` is null or not in ``listed``, joined as in :func:`keep_listed`."""
+    return rows.join(_sent(listed), column, "left_anti")
+
+
+def _sent(listed: DataFrame) -> DataFrame:
+    return F.broadcast(listed) if listed.count() <= BROADCAST_ROWS else listed
 
 
 def connected_components(links: DataFrame) -> DataFrame:
