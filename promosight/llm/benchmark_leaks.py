@@ -30,13 +30,13 @@ WALKS = (1, 4, 8, 16, 32)
 class Search:
     """Parameters: allowed edits as hundredths of an item's words, and the size of the index.
 
-    With ``starts`` windows for each item and ``repetitions`` walks, an item with
-    a tenth of its words edited is missed less than once in a thousand.
+    Every item is indexed from ``starts`` of its words, under ``repetitions`` walks of
+    which ``samples`` steps and the first are read.
     """
 
     edits: int = 20
-    starts: int = 6
-    repetitions: int = 16
+    starts: int = 4
+    repetitions: int = 8
     samples: int = 3
     items_per_pass: int = 5000
 
@@ -46,7 +46,7 @@ def walk_keys(words: np.ndarray, starts: np.ndarray, repetition: int, samples: i
 
     ``words`` must be padded so that the longest walk cannot leave it.
     """
-    coins = mix(words + np.uint64((repetition + 1) * 0x9E3779B97F4A7C15 & (1 << 64) - 1))
+    coins = words * np.uint64(((repetition + 1) * 0x9E3779B97F4A7C15 | 1) & (1 << 64) - 1)
     chance = np.random.default_rng(repetition)
     sampled = {steps: set(chance.choice(steps, min(samples, steps), replace=False)) | {0} for steps in WALKS}
     keys = {steps: np.full(len(starts), steps + 64 * repetition, np.uint64) for steps in WALKS}
@@ -55,7 +55,7 @@ def walk_keys(words: np.ndarray, starts: np.ndarray, repetition: int, samples: i
         for steps in WALKS:
             if step in sampled[steps]:
                 keys[steps] = mix(keys[steps] * np.uint64(31) + words[at])
-        at += ((coins[at] >> np.uint64(step)) & np.uint64(1)).astype(np.int64)
+        at += ((coins[at] >> np.uint64(63 - step)) & np.uint64(1)).astype(np.int64)
     return keys
 
 
@@ -79,8 +79,10 @@ class Index:
     search: Search
     ids: list = field(default_factory=list)
     items: list[np.ndarray] = field(default_factory=list)
+    lengths: list[np.ndarray] = field(default_factory=list)
     keys: dict[int, set[tuple[int, int]]] = field(default_factory=lambda: defaultdict(set))
     starts: np.ndarray | None = None
+    known: dict[tuple[int, int], np.ndarray] = field(default_factory=dict)
 
     @classmethod
     def build(cls, ids: list, texts: list[str], search: Search) -> Index:
@@ -90,11 +92,12 @@ class Index:
                 if piece.offsets[i + 1] > piece.offsets[i]:
                     index.ids.append(ids[piece.first + i])
                     index.items.append(piece.hashes[piece.offsets[i]:piece.offsets[i + 1]])
+                    index.lengths.append((piece.end - piece.begin)[piece.offsets[i]:piece.offsets[i + 1]])
         uses = Counter(int(w) for item in index.items for w in item)
-        chosen = set()
+        chosen, known = set(), defaultdict(set)
         for number, item in enumerate(index.items):
             near = np.arange(max(1, len(item) // 3))
-            rare = np.array(sorted(near, key=lambda i: (uses[int(item[i])], i))[:search.starts])
+            rare = np.array(sorted(near, key=lambda i: (uses[int(item[i])], -index.lengths[number][i], i))[:search.starts])
             chosen.update(item[rare].tolist())
             padded = np.concatenate([item, np.zeros(WALKS[-1], np.uint64)])
             for repetition in range(search.repetitions):
@@ -102,7 +105,9 @@ class Index:
                 for place, start in enumerate(rare):
                     steps = max(s for s in WALKS if s <= len(item) - start)
                     index.keys[int(keys[steps][place])].add((number, int(start)))
+                    known[repetition, steps].add(int(keys[steps][place]))
         index.starts = np.array(sorted(chosen), np.uint64)
+        index.known = {k: np.array(sorted(v), np.uint64) for k, v in known.items()}
         return index
 
     def find(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
@@ -112,12 +117,14 @@ class Index:
         if not len(starts):
             return
         padded = np.concatenate([words, np.zeros(WALKS[-1], np.uint64)])
-        known = np.fromiter(self.keys, np.uint64, len(self.keys))
         text = np.searchsorted(offsets, starts, side="right") - 1
         candidates = set()
         for repetition in range(self.search.repetitions):
-            for keys in walk_keys(padded, starts, repetition, self.search.samples).values():
-                for hit in np.flatnonzero(np.isin(keys, known)):
+            for steps, keys in walk_keys(padded, starts, repetition, self.search.samples).items():
+                known = self.known.get((repetition, steps))
+                if known is None:
+                    continue
+                for hit in np.flatnonzero(known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys):
                     candidates |= {(int(text[hit]), item, int(starts[hit]) - start) for item, start in self.keys[int(keys[hit])]}
         best = {}
         for row, number, begin in candidates:
@@ -125,7 +132,8 @@ class Index:
             allowed = self.search.edits * len(item) // 100
             low = max(int(offsets[row]), begin - allowed)
             region = words[low:min(int(offsets[row + 1]), begin + len(item) + 2 * allowed + 1)]
-            if np.isin(item, region).sum() < len(item) - allowed:  # every word that is not edited must be there
+            there = set(region.tolist())
+            if sum(word in there for word in item.tolist()) < len(item) - allowed:  # the words that aren't edited must be there
                 continue
             edits, end = align(item, region)
             if edits <= allowed:

@@ -11,7 +11,7 @@ sequence is filled with the start of a waiting one.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -162,14 +162,6 @@ def pack_examples(examples: DataFrame, limits: Limits = Limits(), id_column: str
     return examples.select(id_column, "n_tokens", "n_loss_tokens").mapInPandas(pack, schema)
 
 
-def piece_ids(library) -> Callable[[list[str]], list[bytes]]:
-    """A function from pre-tokens to the bytes of their ids, as little-endian 32-bit numbers."""
-    def find(pieces: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in library.encode_batch_fast(pieces, add_special_tokens=False)]
-
-    return find
-
-
 def pack_documents(documents: DataFrame, vocabulary: str, limits: Limits = Limits(), end_id: int = 1,
                    id_column: str = "doc_id") -> DataFrame:
     """Tokenise every row's whole ``text``, append ``end_id`` and pack all ids, cutting texts freely.
@@ -186,8 +178,8 @@ def pack_documents(documents: DataFrame, vocabulary: str, limits: Limits = Limit
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, packer = _first_sequence(), DotProductPacker(limits, cut=True)
-        split, id_type = load_rules(vocabulary)[0], None
-        memory = PieceMemory(split, piece_ids(split.library))
+        split, merger = load_rules(vocabulary)
+        memory, id_type = PieceMemory(split, merger.ids), None
 
         def rows(placed: list[Placed]) -> pa.RecordBatch:
             columns = [pa.array([p.example[0] for p in placed], id_type)]

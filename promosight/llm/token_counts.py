@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import functools
 import json
+import re
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 
@@ -60,43 +61,47 @@ class RankMerger:
         made = np.array([vocab[a + b] for a, b in pairs], dtype=np.int64)
         order = np.argsort(keys, kind="stable")
         self.keys, self.ranks, self.made = keys[order], order.astype(np.int64), made
-        self.special = {t["content"] for t in definition["added_tokens"]}
+        self.special = {t["content"]: t["id"] for t in definition["added_tokens"]}
 
-    def count(self, pretokens: list[bytes]) -> np.ndarray:
-        """Number of tokens of each non-empty pre-token."""
+    def merge(self, pretokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all non-empty pre-tokens in order, and how many each has."""
         lengths = np.fromiter(map(len, pretokens), dtype=np.int64, count=len(pretokens))
-        counts = lengths.copy()
         raw = np.frombuffer(b"".join(pretokens), dtype=np.uint8)
-        symbols = self.inner[raw]
-        ends = np.cumsum(lengths)
+        symbols, ends = self.inner[raw], np.cumsum(lengths)
         symbols[ends - 1] = self.final[raw[ends - 1]]
         owner = np.repeat(np.arange(len(pretokens)), lengths)
-        while len(symbols) > 1:
+        done = []
+        while len(symbols):
             pair = symbols[:-1] * self.width + symbols[1:]
             at = np.minimum(np.searchsorted(self.keys, pair), len(self.keys) - 1)
             joined = (self.keys[at] == pair) & (owner[:-1] == owner[1:])
             rank = np.full(len(symbols), _NO_RANK)
             rank[:-1][joined] = self.ranks[at[joined]]
             starts = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
-            lowest = np.minimum.reduceat(rank, starts)
-            alive = lowest < _NO_RANK
             sizes = np.diff(np.r_[starts, len(symbols)])
-            counts[owner[starts]] = sizes
-            if not alive.any():
-                break
-            lowest = np.repeat(lowest, sizes)
-            hit = (rank == lowest) & (rank < _NO_RANK)
-            hit = _every_other(hit, rank)
+            lowest = np.repeat(np.minimum.reduceat(rank, starts), sizes)
+            alive = lowest < _NO_RANK
+            done.append((symbols[~alive], owner[~alive]))
+            hit = _every_other((rank == lowest) & alive, rank)
             symbols[hit] = self.made[rank[hit]]
-            keep = np.repeat(alive, sizes)
-            keep[1:] &= ~hit[:-1]
-            symbols, owner = symbols[keep], owner[keep]
-            counts[owner] = 1  # right for pre-tokens down to one symbol; others are set in the next step
-        return counts
+            alive[1:] &= ~hit[:-1]
+            symbols, owner = symbols[alive], owner[alive]
+        if not done:
+            return np.empty(0, np.int64), np.empty(0, np.int64)
+        symbols, owner = map(np.concatenate, zip(*done, strict=True))
+        return symbols[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(pretokens))
+
+    def ids(self, pretokens: list[str]) -> list[bytes]:
+        """The ids of each distinct pre-token or special token, as little-endian 32-bit numbers."""
+        plain = [p for p in pretokens if p not in self.special]
+        symbols, counts = self.merge([p.encode() for p in plain])
+        raw, stops = symbols.astype("<u4").tobytes(), (4 * np.cumsum(counts)).tolist()
+        found = {p: raw[a:b] for p, a, b in zip(plain, [0, *stops], stops, strict=False)}
+        return [found[p] if p in found else self.special[p].to_bytes(4, "little") for p in pretokens]
 
     def count_pretokens(self, pretokens: list[str]) -> list[int]:
         """Number of tokens of each distinct pre-token; a special token is one."""
-        return np.where([p in self.special for p in pretokens], 1, self.count([p.encode() for p in pretokens])).tolist()
+        return np.where([p in self.special for p in pretokens], 1, self.merge([p.encode() for p in pretokens])[1]).tolist()
 
 
 class PreTokens:
@@ -107,7 +112,9 @@ class PreTokens:
 
     def __init__(self, definition: dict, path: str):
         self.path = path
-        self.pattern = regex.compile(definition["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        pattern = definition["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.pattern = regex.compile(pattern)
+        self.simple = re.compile(pattern.replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9"), re.ASCII)  # the same on lower-case ASCII
         self.special = {t["content"] for t in definition["added_tokens"]}
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.byte_of = {letter: b for b, letter in _byte_letters().items()}
@@ -120,6 +127,8 @@ class PreTokens:
         return self._plain(text)
 
     def _plain(self, text: str) -> list[str]:
+        if text.isascii():
+            return self.simple.findall(text.lower())
         if _SETTLED.fullmatch(text):
             return self.pattern.findall(_lowered(text))
         plain = self.library.normalizer.normalize_str(text)
