@@ -27,7 +27,7 @@ def load_promo_tables(spark: SparkSession, data_dir: str, output_dir: str | None
     stats = []
     raw = read_table(spark, data_dir, "purchases", cast_mode="try")
     valid, bad = curate_purchases(raw)
-    valid.write.mode("overwrite").partitionBy("month").parquet(join_path(out, "purchases"))
+    valid.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("month").parquet(join_path(out, "purchases"))
     bad.write.mode("overwrite").parquet(join_path(out, "quarantine", "purchases"))
     read = raw.count()
     written = spark.read.parquet(join_path(out, "purchases")).count()
@@ -74,7 +74,7 @@ def build_master_purchases(spark: SparkSession, data_dir: str, output_path: str
     path = output_path or work_path(spark, "master", fresh=True)
     master = build_master(read_table(spark, data_dir, "purchases"), read_table(spark, data_dir, "customers"),
                           read_table(spark, data_dir, "products"), read_table(spark, data_dir, "campaigns"))
-    master.write.mode("overwrite").partitionBy("year").parquet(path)
+    master.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("year").parquet(path)
     from promosight.operators.star import MASTER_COLUMNS
     return spark.read.parquet(path).select(*MASTER_COLUMNS)
 

@@ -148,3 +148,25 @@ def test_score_lookups_dedupe_and_found(spark, landing):
     assert not out[2].found and out[2].p_healthy is None
     assert not out[3].found and out[3].customer_id is None
     assert out[4].found and out[4].addiction_score == 0.75
+
+
+def test_files_loaded_far_behind_the_newest_are_kept_and_late_copies_dropped(spark, tmp_path):
+    """One purchase in each file; the third was loaded months before the second, the last is a copy of the first."""
+    source = str(tmp_path / "landing")
+    first = purchase_rows()[0][0]
+    at_id, at_load = PURCHASES.fieldNames().index("transaction_id"), PURCHASES.fieldNames().index("loaded_at")
+
+    def row(name, loaded):
+        values = list(first)
+        values[at_id], values[at_load] = name, loaded
+        return tuple(values)
+
+    for number, (name, loaded) in enumerate([("TXN-a", dt.datetime(2024, 6, 1)), ("TXN-b", dt.datetime(2024, 9, 1)),
+                                             ("TXN-c", dt.datetime(2024, 1, 1)), ("TXN-a", dt.datetime(2024, 6, 1))]):
+        land(spark, source, [row(name, loaded)], f"f{number}")
+        stream = feeds.distinct_purchase_stream(feeds.file_stream(spark, source + "/*", PURCHASES, 1))
+        query = (stream.select("transaction_id").writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "state"))
+                 .trigger(availableNow=True).start(str(tmp_path / "out")))
+        query.awaitTermination()
+    got = [r[0] for r in spark.read.parquet(str(tmp_path / "out")).collect()]
+    assert sorted(got) == ["TXN-a", "TXN-b", "TXN-c"]
