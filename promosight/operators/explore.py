@@ -12,7 +12,7 @@ customers say so and use exact distinct counts.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +26,8 @@ SLICE_COLUMNS = (
     "loyalty_tier", "preferred_channel", "discount_affinity_label", "product_name", "category", "sub_category",
 )
 
+TESTED_ATTRIBUTES = ("city_tier", "segment", "category", "discount_affinity_label", "age")
+
 
 @dataclass(frozen=True)
 class SliceFilter:
@@ -43,23 +45,19 @@ class SliceFilter:
     age: tuple = (18, 70)
     exposure: tuple = (0, 50)
     discount: tuple = (0.0, 35.0)
-    extra: dict = field(default_factory=dict)
 
-    def condition(self):
+    def attribute_condition(self):
+        """The tests on customer and product attributes."""
         def member(col, values):
             values = list(values)
             return F.col(col).isin(values) if values else F.lit(False)
 
-        cond = (member("city_tier", self.city_tiers)
+        return (member("city_tier", self.city_tiers)
                 & member("segment", self.segments)
                 & (F.col("category").isNotNull() if self.categories is None
                    else member("category", self.categories))
                 & member("discount_affinity_label", self.affinities)
-                & member("year", self.years)
-                & F.col("age").between(*self.age)
-                & F.col("campaign_exposure_count").between(*self.exposure)
-                & F.col("discount_pct").between(*self.discount))
-        return cond
+                & F.col("age").between(*self.age))
 
     def purchase_condition(self):
         """The tests on purchase columns alone. Repeated deliveries of a purchase are identical,
@@ -77,10 +75,11 @@ DEFAULT_SLICE = SliceFilter()
 
 
 def filter_slice(purchases: DataFrame, customers: DataFrame, products: DataFrame,
-                 flt: SliceFilter = DEFAULT_SLICE) -> DataFrame:
-    """Enriched purchases passing all eight tests of ``flt``."""
-    master = build_master(purchases.where(flt.purchase_condition()), customers, products)
-    return master.where(flt.condition()).select(*SLICE_COLUMNS)
+                 flt: SliceFilter = DEFAULT_SLICE, columns=SLICE_COLUMNS) -> DataFrame:
+    """Enriched purchases passing all eight tests of ``flt``; only ``columns`` and the tested ones are read."""
+    master = build_master(purchases.where(flt.purchase_condition()), customers, products,
+                          columns={*columns, *TESTED_ATTRIBUTES})
+    return master.where(flt.attribute_condition()).select(*columns)
 
 
 def dimension_values(purchases: DataFrame, products: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """The enriched purchase table: purchases left-joined to their three dimensions.
 
-A dimension is broadcast when a row count shows it within ``BROADCAST_MAX_ROWS``
-(the campaign list, a fixed set of runs, always is). A larger dimension is
-shuffle-joined: fact rows with a null key skip that join, and adaptive execution
-splits skewed partitions such as the one holding a reseller account's rows.
+A dimension is broadcast when a count shows it within ``BROADCAST_MAX_ROWS`` and
+``BROADCAST_MAX_BYTES``. A larger one is shuffle-joined in one pass over the
+purchases: rows with a null key are spread over all partitions, and adaptive
+execution splits skewed ones such as that holding a reseller account's rows.
 """
 
 from __future__ import annotations
@@ -58,35 +58,40 @@ def campaign_dimension(campaigns: DataFrame) -> DataFrame:
 
 # Largest dimension that is broadcast explicitly; larger ones are left to Spark's planner.
 BROADCAST_MAX_ROWS = 500_000
+BROADCAST_MAX_BYTES = 128 << 20
 
 
 def broadcast_if_small(dim: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Mark ``dim`` for broadcast when it has at most ``max_rows`` rows.
+    """Mark ``dim`` for broadcast when it has at most ``max_rows`` rows and its values fit the byte bound.
 
-    The row count is one small job over a dimension. Beyond the bound the plain
+    Both are counted in one small job over the dimension. Beyond a bound the plain
     DataFrame is returned and Spark picks a shuffle join, with adaptive
     execution splitting skewed partitions.
     """
     limit = BROADCAST_MAX_ROWS if max_rows is None else max_rows
-    return F.broadcast(dim) if dim.limit(limit + 1).count() <= limit else dim
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in dim.schema.fields if f.dataType.typeName() == "string"]
+    size = sum(texts, F.lit(8 * len(dim.columns)))
+    rows, total = dim.agg(F.count(F.lit(1)), F.coalesce(F.sum(size), F.lit(0))).first()
+    return F.broadcast(dim) if rows <= limit and total <= BROADCAST_MAX_BYTES else dim
 
 
 def left_join_dimension(facts: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """Left-join a dimension by ``key``, keeping every fact row.
 
-    A dimension within the broadcast bound is broadcast. A larger one is
-    shuffle-joined, and fact rows with a null key (guest checkouts, purchases
-    outside campaigns) bypass that join: they can match nothing, and sent
-    through the shuffle they would all land in the null key's partition.
+    A dimension within the broadcast bounds is broadcast. A larger one is
+    shuffle-joined. Fact rows with a null key (guest checkouts, purchases outside
+    campaigns) match nothing, but would all land in one partition; a second join
+    key, a hash of the row where ``key`` is null, spreads them.
     """
     small = broadcast_if_small(dim)
     if small is not dim:
         return facts.join(small, key, "left")
-    attrs = [f for f in dim.schema.fields if f.name != key]
-    keyed = facts.where(F.col(key).isNotNull()).join(dim, key, "left")
-    unkeyed = facts.where(F.col(key).isNull()).select(
-        "*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in attrs])
-    return keyed.unionByName(unkeyed)
+    other = dim.withColumnRenamed(key, "_key")
+    spread = F.coalesce(F.col(key).cast("string"), F.xxhash64(*facts.columns).cast("string"))
+    return (facts.withColumn("_spread", spread)
+            .join(other.withColumn("_same", F.col("_key").cast("string")),
+                  (F.col(key) == F.col("_key")) & (F.col("_spread") == F.col("_same")), "left")
+            .drop("_key", "_same", "_spread"))
 
 
 def join_customers(facts: DataFrame, customers: DataFrame, attributes=CUSTOMER_ATTRIBUTES) -> DataFrame:
@@ -102,25 +107,36 @@ def join_products(facts: DataFrame, products: DataFrame, attributes=PRODUCT_ATTR
 def join_campaigns(facts: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Left-join campaign type, run number and channel (as ``campaign_channel``).
 
-    Most purchases have no campaign, so a shuffle join would send all of them to
-    the one partition of the null key; the campaign list is broadcast instead
-    whenever its size allows, which keeps the fact side unshuffled.
+    Most purchases have no campaign. The campaign list is broadcast whenever its
+    size allows, which keeps the fact side unshuffled.
     """
-    return facts.join(broadcast_if_small(campaign_dimension(campaigns)), "campaign_id", "left")
+    return left_join_dimension(facts, campaign_dimension(campaigns), "campaign_id")
 
 
 def build_master(purchases: DataFrame, customers: DataFrame, products: DataFrame,
-                 campaigns: DataFrame | None = None, deduplicate: bool = True) -> DataFrame:
+                 campaigns: DataFrame | None = None, deduplicate: bool = True, columns=None) -> DataFrame:
     """One row per purchase with its customer, product and campaign attributes.
 
     ``purchases`` is the raw table (deduplicated here) unless ``deduplicate`` is
     false. Leaving out ``campaigns`` skips that join for analyses that read no
-    campaign attribute.
+    campaign attribute. ``columns`` names the wanted ones of ``MASTER_COLUMNS``:
+    de-duplication groups by every column it is given, so only those named here
+    are read and shuffled.
     """
-    facts = distinct_purchases(purchases) if deduplicate else purchases
-    facts = with_calendar(facts)
-    enriched = join_products(join_customers(facts, customers), products)
+    wanted = [c for c in MASTER_COLUMNS if (columns is None or c in columns)
+              and (campaigns is not None or c not in CAMPAIGN_ATTRIBUTES)]
+    needed = {"transaction_id", "customer_id", "product_id", *wanted}
+    if needed & {"year", "month"}:
+        needed.add("transaction_date")
+    if campaigns is not None:
+        needed.add("campaign_id")
+    facts = purchases.select(*[c for c in purchases.columns if c in needed and c not in ("year", "month")])
+    if deduplicate:
+        facts = distinct_purchases(facts)
+    if "transaction_date" in needed:
+        facts = with_calendar(facts)
+    attributes = [[c for c in names if c in wanted] for names in (CUSTOMER_ATTRIBUTES, PRODUCT_ATTRIBUTES)]
+    enriched = join_products(join_customers(facts, customers, attributes[0]), products, attributes[1])
     if campaigns is not None:
         enriched = join_campaigns(enriched, campaigns)
-        return enriched.select(*MASTER_COLUMNS)
-    return enriched.select(*[c for c in MASTER_COLUMNS if c not in CAMPAIGN_ATTRIBUTES])
+    return enriched.select(*wanted)

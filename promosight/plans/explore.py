@@ -1,4 +1,8 @@
-"""Exploration jobs: the default slice of enriched purchases and its analyses."""
+"""Exploration jobs: a slice of enriched purchases and its analyses.
+
+Every job but the first two accepts a :class:`~promosight.operators.explore.SliceFilter`,
+and reads only the columns that its figures and the filter use.
+"""
 
 from __future__ import annotations
 
@@ -9,9 +13,14 @@ from promosight.operators.star import build_master
 from promosight.sources import read_table
 
 
-def _slice(spark: SparkSession, data_dir: str, flt: ex.SliceFilter = ex.DEFAULT_SLICE) -> DataFrame:
+FULL_PRICE, LABEL = "purchased_at_full_price", "discount_affinity_label"
+PRODUCT_STATS_COLUMNS = ("product_id", "product_name", "category", "sub_category", FULL_PRICE, "discount_pct",
+                         "margin", "revenue", LABEL)
+
+
+def _slice(spark: SparkSession, data_dir: str, flt: ex.SliceFilter, columns=ex.SLICE_COLUMNS) -> DataFrame:
     return ex.filter_slice(read_table(spark, data_dir, "purchases"), read_table(spark, data_dir, "customers"),
-                           read_table(spark, data_dir, "products"), flt)
+                           read_table(spark, data_dir, "products"), flt, columns)
 
 
 def enriched_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,61 +33,64 @@ def dimension_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return ex.dimension_values(read_table(spark, data_dir, "purchases"), read_table(spark, data_dir, "products"))
 
 
-def filter_slice(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _slice(spark, data_dir)
+def filter_slice(spark: SparkSession, data_dir: str, flt: ex.SliceFilter = ex.DEFAULT_SLICE) -> DataFrame:
+    return _slice(spark, data_dir, flt)
 
 
-def slice_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ex.slice_kpis(_slice(spark, data_dir))
+def slice_kpis(spark: SparkSession, data_dir: str, flt: ex.SliceFilter = ex.DEFAULT_SLICE) -> DataFrame:
+    return ex.slice_kpis(_slice(spark, data_dir, flt, ("customer_id", LABEL, FULL_PRICE, "discount_pct", "margin")))
 
 
-def affinity_mix_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ex.affinity_mix_by_city(_slice(spark, data_dir))
+def affinity_mix_by_city(spark: SparkSession, data_dir: str, flt: ex.SliceFilter = ex.DEFAULT_SLICE) -> DataFrame:
+    return ex.affinity_mix_by_city(_slice(spark, data_dir, flt, ("customer_id", "city_tier", LABEL)))
 
 
-def approx_affinity_mix_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ex.approx_affinity_mix_by_city(_slice(spark, data_dir))
+def approx_affinity_mix_by_city(spark: SparkSession, data_dir: str, flt: ex.SliceFilter = ex.DEFAULT_SLICE) -> DataFrame:
+    return ex.approx_affinity_mix_by_city(_slice(spark, data_dir, flt, ("customer_id", "city_tier", LABEL)))
 
 
-def affinity_mix_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ex.affinity_mix_by_channel(_slice(spark, data_dir))
+def affinity_mix_by_channel(spark: SparkSession, data_dir: str, flt: ex.SliceFilter = ex.DEFAULT_SLICE) -> DataFrame:
+    return ex.affinity_mix_by_channel(_slice(spark, data_dir, flt, ("customer_id", "preferred_channel", LABEL)))
 
 
-def full_price_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ex.full_price_by_segment(_slice(spark, data_dir))
+def full_price_by_segment(spark: SparkSession, data_dir: str, flt: ex.SliceFilter = ex.DEFAULT_SLICE) -> DataFrame:
+    return ex.full_price_by_segment(_slice(spark, data_dir, flt, ("segment", LABEL, FULL_PRICE)))
 
 
-def margin_by_city_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ex.margin_by_city_affinity(_slice(spark, data_dir))
+def margin_by_city_affinity(spark: SparkSession, data_dir: str, flt: ex.SliceFilter = ex.DEFAULT_SLICE) -> DataFrame:
+    return ex.margin_by_city_affinity(_slice(spark, data_dir, flt, ("city_tier", LABEL, "margin")))
 
 
-def product_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ex.product_stats(_slice(spark, data_dir))
+def product_stats(spark: SparkSession, data_dir: str, flt: ex.SliceFilter = ex.DEFAULT_SLICE) -> DataFrame:
+    return ex.product_stats(_slice(spark, data_dir, flt, PRODUCT_STATS_COLUMNS))
 
 
-def discount_dependent_products(spark: SparkSession, data_dir: str, n: int = 15, min_txns: int = 50) -> DataFrame:
-    return ex.discount_dependent_products(ex.product_stats(_slice(spark, data_dir)), n, min_txns)
+def discount_dependent_products(spark: SparkSession, data_dir: str, n: int = 15, min_txns: int = 50,
+                                flt: ex.SliceFilter = ex.DEFAULT_SLICE) -> DataFrame:
+    return ex.discount_dependent_products(product_stats(spark, data_dir, flt), n, min_txns)
 
 
-def dependent_product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ex.dependent_product_categories(ex.worst_products(ex.product_stats(_slice(spark, data_dir))))
+def dependent_product_categories(spark: SparkSession, data_dir: str, n: int = 15, min_txns: int = 50,
+                                 flt: ex.SliceFilter = ex.DEFAULT_SLICE) -> DataFrame:
+    return ex.dependent_product_categories(ex.worst_products(product_stats(spark, data_dir, flt), n, min_txns))
 
 
-def product_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ex.product_report(ex.worst_products(ex.product_stats(_slice(spark, data_dir))))
+def product_report(spark: SparkSession, data_dir: str, n: int = 15, min_txns: int = 50,
+                   flt: ex.SliceFilter = ex.DEFAULT_SLICE) -> DataFrame:
+    return ex.product_report(ex.worst_products(product_stats(spark, data_dir, flt), n, min_txns))
 
 
-def age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ex.age_profile(_slice(spark, data_dir))
+def age_profile(spark: SparkSession, data_dir: str, flt: ex.SliceFilter = ex.DEFAULT_SLICE) -> DataFrame:
+    return ex.age_profile(_slice(spark, data_dir, flt, ("customer_id", "age", FULL_PRICE, "discount_pct")))
 
 
-def full_price_by_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ex.full_price_by_loyalty(_slice(spark, data_dir))
+def full_price_by_loyalty(spark: SparkSession, data_dir: str, flt: ex.SliceFilter = ex.DEFAULT_SLICE) -> DataFrame:
+    return ex.full_price_by_loyalty(_slice(spark, data_dir, flt, ("loyalty_tier", "segment", FULL_PRICE)))
 
 
-def city_segment_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ex.city_segment_matrix(_slice(spark, data_dir))
+def city_segment_matrix(spark: SparkSession, data_dir: str, flt: ex.SliceFilter = ex.DEFAULT_SLICE) -> DataFrame:
+    return ex.city_segment_matrix(_slice(spark, data_dir, flt, ("city_tier", "segment", LABEL, FULL_PRICE, "discount_pct", "margin")))
 
 
-def category_affinity_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ex.category_affinity_matrix(_slice(spark, data_dir))
+def category_affinity_matrix(spark: SparkSession, data_dir: str, flt: ex.SliceFilter = ex.DEFAULT_SLICE) -> DataFrame:
+    return ex.category_affinity_matrix(_slice(spark, data_dir, flt, ("category", LABEL, FULL_PRICE)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,6 +49,26 @@ def test_approx_mix_within_tolerance(spark, sf001):
     assert close.mean() >= 0.95
 
 
+def scanned_columns(df, key):
+    """Columns of every file scan in the plan that reads ``key``."""
+    plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    found = [re.findall(r"(\w+):", schema) for schema in re.findall(r"ReadSchema: struct<(.*)>", plan)]
+    return [columns for columns in found if key in columns]
+
+
+def test_slice_jobs_read_only_the_columns_they_use(spark, sf0001):
+    (columns,) = scanned_columns(jobs.slice_kpis(spark, sf0001), "transaction_id")
+    assert set(columns) == {"transaction_id", "customer_id", "product_id", "transaction_date", "margin", "discount_pct",
+                            "purchased_at_full_price", "campaign_exposure_count"}
+    (columns,) = scanned_columns(jobs.full_price_by_segment(spark, sf0001), "transaction_id")
+    assert "margin" not in columns and "revenue" not in columns
+
+
+def test_jobs_accept_a_filter(spark, sf0001):
+    rows = jobs.full_price_by_segment(spark, sf0001, ex.SliceFilter(segments=["Premium"])).collect()
+    assert {r.segment for r in rows} == {"Premium"}
+
+
 def test_empty_list_passes_nothing(spark, sf001):
     from promosight.sources import read_table
     flt = ex.SliceFilter(segments=())
@@ -81,9 +103,11 @@ def test_shuffle_join_path_equals_broadcast_path(spark, sf0001, monkeypatch):
     from promosight.sources import read_table
     tables = [read_table(spark, sf0001, t) for t in ("purchases", "customers", "products", "campaigns")]
     broadcast = star.build_master(*tables).toPandas()
-    # With no dimension small enough to broadcast, null keys bypass the shuffle join.
+    # With no dimension small enough to broadcast, all are shuffle-joined in one pass.
     monkeypatch.setattr(star, "BROADCAST_MAX_ROWS", 0)
-    shuffled = star.build_master(*tables).toPandas()
+    joined = star.build_master(*tables)
+    assert len(scanned_columns(joined, "transaction_id")) == 1
+    shuffled = joined.toPandas()
     key = ["transaction_id"]
     a = broadcast.sort_values(key).reset_index(drop=True)
     b = shuffled.sort_values(key).reset_index(drop=True)
