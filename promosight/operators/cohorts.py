@@ -233,17 +233,19 @@ def class_quotas(class_counts: dict, test_total: int) -> dict:
 def profile_features(profiles: DataFrame, baseline: float = DEFAULT_MARGIN_BASELINE) -> DataFrame:
     """Model features derived from what-if profile summaries, unrounded.
 
-    ``baseline`` is the non-promotional mean margin used for erosion.
+    ``baseline`` is the non-promotional mean margin used for erosion. Without
+    ``recency_days`` the active months are unknown and ``purchase_frequency`` is null.
     """
     p = profiles
-    months = (F.lit(365) - F.col("recency_days")) / F.lit(30.0)
+    months = F.when(F.col("recency_days").isNotNull(),
+                    F.greatest(F.lit(1.0), (F.lit(365) - F.col("recency_days")) / F.lit(30.0)))
     erosion = F.when(F.col("avg_margin").isNotNull(),
                      F.greatest(F.lit(0.0), F.lit(1.0) - F.col("avg_margin") / F.lit(float(baseline))))
     return p.select(
         "profile_id",
         (F.lit(1.0) - F.col("promo_dependency_ratio")).alias("full_price_rate"),
         erosion.alias("margin_erosion_ratio"),
-        (F.col("total_transactions") / F.greatest(F.lit(1.0), months)).alias("purchase_frequency"),
+        (F.col("total_transactions") / months).alias("purchase_frequency"),
         (F.lit(0.5) * F.col("promo_dependency_ratio") + F.lit(0.5) * (F.col("avg_discount_pct") / 100))
         .alias("discount_hunger_score"),
         code_of(canonical("city_tier", CITY_TIERS), CITY_TIERS).alias("city_tier_enc"),
@@ -316,7 +318,8 @@ FROM f WHERE customer_id IN (SELECT customer_id FROM score_requests WHERE custom
 PROFILE_FEATURES_SQL = """
 SELECT profile_id, 1 - promo_dependency_ratio AS full_price_rate,
        CASE WHEN avg_margin IS NOT NULL THEN greatest(0, 1 - avg_margin / 5897.0) END AS margin_erosion_ratio,
-       total_transactions / greatest(1.0, (365 - recency_days) / 30.0) AS purchase_frequency,
+       CASE WHEN recency_days IS NOT NULL THEN total_transactions / greatest(1.0, (365 - recency_days) / 30.0) END
+           AS purchase_frequency,
        0.5 * promo_dependency_ratio + 0.5 * (avg_discount_pct / 100) AS discount_hunger_score,
        (CASE lower(trim(city_tier)) WHEN 'tier 1' THEN 1 WHEN 'tier 2' THEN 2 WHEN 'tier 3' THEN 3 END)::INTEGER AS city_tier_enc,
        (CASE lower(trim(segment)) WHEN 'premium' THEN 1 WHEN 'regular' THEN 2 WHEN 'budget' THEN 3 END)::INTEGER AS segment_enc,

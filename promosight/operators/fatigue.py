@@ -106,7 +106,7 @@ def smoothing_width(n) -> F.Column:
     return F.least(F.lit(7), F.greatest(F.lit(3), F.floor(n / 6).cast("int")))
 
 
-def _exact(c, scale: int = 3):
+def _exact(c, scale: int = 10):
     return F.col(c).cast(f"decimal(20,{scale})")
 
 

@@ -8,33 +8,49 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promosight.operators.curation import curate_purchases, distinct_purchases, split_valid_purchases
-from promosight.operators.star import build_master
+from promosight.operators.curation import (
+    PURCHASE_COLUMNS,
+    curate_purchases,
+    distinct_purchases,
+    split_valid_dimension,
+    split_valid_purchases,
+    with_calendar,
+)
+from promosight.operators.star import MASTER_COLUMNS, build_master
 from promosight.session import join_path, table_exists, work_path
 from promosight.sources import read_table
 
 DIMENSION_KEYS = {"customers": "customer_id", "products": "product_id", "campaigns": "campaign_id"}
 
 
-def load_promo_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def write_by(df: DataFrame, column: str, path: str, mode: str = "overwrite") -> None:
+    """Write one folder per value of ``column``, with few files each.
+
+    Rows are first brought together by that column; adaptive execution cuts
+    large values into several tasks. ``overwrite`` replaces the whole table.
+    """
+    (df.hint("rebalance", F.col(column)).write.mode(mode).option("partitionOverwriteMode", "static")
+     .partitionBy(column).parquet(path))
+
+
+def load_promo_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Read the four raw tables by column name, validate them and write curated copies.
 
+    ``fmt`` is the format of the raw files: ``parquet``, ``csv`` (with a header) or ``json``.
     Returns one row per table with rows read, written, quarantined and dropped as copies.
     """
-    from promosight.operators.curation import split_valid_dimension
-
     out = output_dir or work_path(spark, "curated", fresh=True)
     stats = []
-    raw = read_table(spark, data_dir, "purchases", cast_mode="try")
+    raw = read_table(spark, data_dir, "purchases", fmt, cast_mode="try")
     valid, bad = curate_purchases(raw)
-    valid.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("month").parquet(join_path(out, "purchases"))
+    write_by(valid, "month", join_path(out, "purchases"))
     bad.write.mode("overwrite").parquet(join_path(out, "quarantine", "purchases"))
     read = raw.count()
     written = spark.read.parquet(join_path(out, "purchases")).count()
     quarantined = spark.read.parquet(join_path(out, "quarantine", "purchases")).count()
     stats.append(("purchases", read, written, quarantined, read - written - quarantined))
     for table, key in DIMENSION_KEYS.items():
-        rows = read_table(spark, data_dir, table, cast_mode="try")
+        rows = read_table(spark, data_dir, table, fmt, cast_mode="try")
         good, bad = split_valid_dimension(rows, key)
         good.write.mode("overwrite").parquet(join_path(out, table))
         bad.write.mode("overwrite").parquet(join_path(out, "quarantine", table))
@@ -45,27 +61,33 @@ def load_promo_tables(spark: SparkSession, data_dir: str, output_dir: str | None
                                         "rows_quarantined bigint, copies_dropped bigint")
 
 
+def loaded_purchases(spark: SparkSession, curated_path: str, months: list[str]) -> DataFrame:
+    """Month and id of the purchases that a curated table holds for some months."""
+    return spark.read.parquet(curated_path).where(F.col("month").isin(months)).select("month", "transaction_id")
+
+
 def ingest_purchases(spark: SparkSession, data_dir: str, curated_path: str | None = None,
                      quarantine_path: str | None = None) -> DataFrame:
     """Append new valid distinct purchases to a curated table partitioned by month.
 
     Purchases already in the curated table (from an earlier or interrupted
-    run) are left out with an anti-join on ``(month, transaction_id)``, which
-    only reads the month partitions the new rows fall in, so rerunning over
-    input that was partly loaded adds nothing twice.
+    run) are left out with an anti-join on ``(month, transaction_id)``. Only the
+    months that the input falls in are read for it. Rerunning over input that
+    was partly loaded adds nothing twice.
     """
     base = work_path(spark, "ingest", fresh=True) if curated_path is None else None
     curated_path = curated_path or f"{base}/curated"
     quarantine_path = quarantine_path or (f"{base}/quarantine" if base else curated_path.rstrip("/") + "_quarantine")
     valid, bad = split_valid_purchases(distinct_purchases(read_table(spark, data_dir, "purchases", cast_mode="try")))
     if table_exists(spark, curated_path):
-        known = spark.read.parquet(curated_path).select("month", "transaction_id")
+        months = [row.month for row in with_calendar(read_table(spark, data_dir, "purchases", cast_mode="try"))
+                  .select("month").distinct().collect()]
+        known = loaded_purchases(spark, curated_path, [m for m in months if m])
         valid = valid.join(known, ["month", "transaction_id"], "left_anti")
     if table_exists(spark, quarantine_path):
         bad = bad.join(spark.read.parquet(quarantine_path).select("transaction_id"), "transaction_id", "left_anti")
-    valid.write.mode("append").partitionBy("month").parquet(curated_path)
+    write_by(valid, "month", curated_path, "append")
     bad.write.mode("append").parquet(quarantine_path)
-    from promosight.operators.curation import PURCHASE_COLUMNS
     return spark.read.parquet(curated_path).select(*PURCHASE_COLUMNS)
 
 
@@ -74,43 +96,48 @@ def build_master_purchases(spark: SparkSession, data_dir: str, output_path: str
     path = output_path or work_path(spark, "master", fresh=True)
     master = build_master(read_table(spark, data_dir, "purchases"), read_table(spark, data_dir, "customers"),
                           read_table(spark, data_dir, "products"), read_table(spark, data_dir, "campaigns"))
-    master.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("year").parquet(path)
-    from promosight.operators.star import MASTER_COLUMNS
+    write_by(master, "year", path)
     return spark.read.parquet(path).select(*MASTER_COLUMNS)
 
 
 def promo_analytics_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run loading, enrichment, features, overview, fatigue and scoring in order for one folder.
 
-    Every step writes its table below ``output_dir``; a step whose table is
-    already complete (Spark wrote its ``_SUCCESS`` marker) is skipped, so
-    rerunning after a stop resumes where the last run ended. Returns one row
-    per step with its status, rows and seconds.
+    Every step writes its table below ``output_dir`` once, and then a one-row
+    table below ``done`` that says so. A step with that row is skipped and one
+    that stopped half-way runs again, so a rerun resumes where the last run
+    ended. Scoring loads the model that the training step saved. Returns one
+    row per step with its status, rows and seconds.
     """
     from promosight.plans import customers, fatigue, overview, scoring
 
     out = output_dir or work_path(spark, "run", fresh=True)
+
+    def saved(name: str, result: DataFrame) -> DataFrame:
+        result.write.mode("overwrite").parquet(join_path(out, name))
+        return spark.read.parquet(join_path(out, name))
+
     steps = [
-        ("curated_tables", lambda: load_promo_tables(spark, data_dir, join_path(out, "curated"))),
+        ("curated_tables", lambda: saved("load_counts", load_promo_tables(spark, data_dir, join_path(out, "curated")))),
         ("master_purchases", lambda: build_master_purchases(spark, data_dir, join_path(out, "master"))),
         ("customer_features", lambda: customers.build_customer_features(spark, data_dir,
                                                                         join_path(out, "customer_features"))),
-        ("revenue_kpis", lambda: overview.revenue_kpis(spark, data_dir)),
-        ("monthly_revenue_split", lambda: overview.monthly_revenue_split(spark, data_dir)),
-        ("fatigue_profile", lambda: fatigue.campaign_fatigue_report(spark, data_dir,
-                                                                    join_path(out, "fatigue_profile_table"))),
-        ("model_metrics", lambda: scoring.train_affinity_model(spark, data_dir)),
-        ("scored_customers", lambda: scoring.score_customers(spark, data_dir, join_path(out, "scored_table"))),
+        ("revenue_kpis", lambda: saved("revenue_kpis", overview.revenue_kpis(spark, data_dir))),
+        ("monthly_revenue_split", lambda: saved("monthly_revenue_split", overview.monthly_revenue_split(spark, data_dir))),
+        ("fatigue_profile", lambda: fatigue.campaign_fatigue_report(spark, data_dir, join_path(out, "fatigue_profile"))),
+        ("model_metrics", lambda: scoring.train_affinity_model(spark, data_dir, join_path(out, "model"))),
+        ("scored_customers", lambda: scoring.score_customers(spark, data_dir, join_path(out, "scored_customers"),
+                                                             join_path(out, "model"))),
     ]
     log = []
     for name, run in steps:
-        path = join_path(out, "steps", name)
-        if table_exists(spark, path):
-            log.append((name, "skipped", spark.read.parquet(path).count(), 0.0))
+        marker = join_path(out, "done", name)
+        if table_exists(spark, marker):
+            log.append((name, "skipped", spark.read.parquet(marker).first().rows, 0.0))
             continue
         start = time.time()
-        result = run()
-        result.write.mode("overwrite").parquet(path)
-        log.append((name, "done", spark.read.parquet(path).count(), round(time.time() - start, 3)))
+        rows = run().count()
+        spark.createDataFrame([(rows,)], "rows bigint").coalesce(1).write.mode("overwrite").parquet(marker)
+        log.append((name, "done", rows, round(time.time() - start, 3)))
     return spark.createDataFrame(log, "step string, status string, rows bigint, seconds double").withColumn(
         "output_dir", F.lit(out))

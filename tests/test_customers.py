@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from promosight.operators import cohorts as co
 from promosight.operators import features as feat
 from promosight.plans import customers as jobs
+from promosight.sources import read_table
 from promosight.sources.tables import CUSTOMERS, PURCHASES
 from tests.compare import assert_matches_sql
 
@@ -157,3 +158,11 @@ def test_profile_features_form_defaults(spark):
     assert (a.city_tier_enc, a.segment_enc, a.loyalty_tier_enc, a.channel_enc) == (1, 1, 1, 1)
     assert b.margin_erosion_ratio is None and b.purchase_frequency == 10
     assert (b.city_tier_enc, b.segment_enc, b.loyalty_tier_enc, b.channel_enc) == (3, 3, None, None)
+
+
+def test_profile_without_recency_has_no_frequency(spark, sf0001):
+    profiles = read_table(spark, sf0001, "profiles").limit(1)
+    unknown = co.profile_features(profiles.withColumn("recency_days", F.lit(None).cast("int"))).first()
+    assert unknown.recency_days is None and unknown.purchase_frequency is None
+    late = co.profile_features(profiles.withColumn("recency_days", F.lit(360))).first()
+    assert late.purchase_frequency == late.total_transactions
