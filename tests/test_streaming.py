@@ -7,6 +7,7 @@ import datetime as dt
 import tempfile
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from promosight.operators import features as feat
 from promosight.operators import overview as ov
@@ -170,3 +171,20 @@ def test_files_loaded_far_behind_the_newest_are_kept_and_late_copies_dropped(spa
         query.awaitTermination()
     got = [r[0] for r in spark.read.parquet(str(tmp_path / "out")).collect()]
     assert sorted(got) == ["TXN-a", "TXN-b", "TXN-c"]
+
+
+def test_job_stopped_inside_a_batch_goes_on_without_loss_or_repeats(spark, tmp_path):
+    """A file in place of the quarantine folder stops the first batch after its purchases are written."""
+    from promosight.plans import streams
+    source, out = str(tmp_path / "landing"), tmp_path / "out"
+    for number, rows in enumerate(purchase_rows()):
+        land(spark, source, rows, f"f{number}")
+    out.mkdir()
+    (out / "quarantine").write_text("in the way")
+    with pytest.raises(StreamingQueryException):
+        streams.stream_ingest_purchases(spark, "", source + "/*", str(out))
+    assert spark.read.parquet(str(out / "curated")).count() == 3
+    (out / "quarantine").unlink()
+    for _ in range(2):
+        curated = streams.stream_ingest_purchases(spark, "", source + "/*", str(out))
+        assert sorted(r.transaction_id for r in curated.collect()) == ["A", "B", "C", "D", "F"]
