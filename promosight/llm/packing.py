@@ -195,7 +195,7 @@ def pack_documents(documents: DataFrame, vocabulary: str, limits: Limits = Limit
             for row, texts in text_slices(batch.column(1)):
                 placed = []
                 for i, ids in enumerate(memory.of_texts(texts)):
-                    ids = b"".join([*ids, end])
+                    ids = b"".join(ids) + end
                     placed += packer.add((batch.column(0)[row + i].as_py(), ids), len(ids) // 4, len(ids) // 4)
                 yield rows(placed)
         if id_type is not None:

@@ -34,6 +34,11 @@ def _lowered(text: str) -> str:
     return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
 
+def _members(kind: str) -> str:
+    """All characters of a class that settled letters or their lower-case forms can be, for use in brackets."""
+    return "".join(f"\\u{ord(c):04x}" for c in regex.findall(kind, "".join(map(chr, range(0x3000)))))
+
+
 def _byte_letters() -> dict[int, str]:
     """The printable letter that stands for each byte in byte-level vocabularies."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -63,6 +68,14 @@ class RankMerger:
         self.keys, self.ranks, self.made = keys[order], order.astype(np.int64), made
         self.special = {t["content"]: t["id"] for t in definition["added_tokens"]}
 
+    def _pair_ranks(self, symbols: np.ndarray, owner: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The rank of the pair that starts at each of ``places``."""
+        after = np.minimum(places + 1, len(symbols) - 1)
+        pair = symbols[places] * self.width + symbols[after]
+        at = np.minimum(np.searchsorted(self.keys, pair), len(self.keys) - 1)
+        joined = (self.keys[at] == pair) & (owner[places] == owner[after]) & (after > places)
+        return np.where(joined, self.ranks[at], _NO_RANK)
+
     def merge(self, pretokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all non-empty pre-tokens in order, and how many each has."""
         lengths = np.fromiter(map(len, pretokens), dtype=np.int64, count=len(pretokens))
@@ -70,13 +83,8 @@ class RankMerger:
         symbols, ends = self.inner[raw], np.cumsum(lengths)
         symbols[ends - 1] = self.final[raw[ends - 1]]
         owner = np.repeat(np.arange(len(pretokens)), lengths)
-        done = []
+        done, rank = [], self._pair_ranks(symbols, owner, np.arange(len(symbols)))
         while len(symbols):
-            pair = symbols[:-1] * self.width + symbols[1:]
-            at = np.minimum(np.searchsorted(self.keys, pair), len(self.keys) - 1)
-            joined = (self.keys[at] == pair) & (owner[:-1] == owner[1:])
-            rank = np.full(len(symbols), _NO_RANK)
-            rank[:-1][joined] = self.ranks[at[joined]]
             starts = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
             sizes = np.diff(np.r_[starts, len(symbols)])
             lowest = np.repeat(np.minimum.reduceat(rank, starts), sizes)
@@ -85,7 +93,10 @@ class RankMerger:
             hit = _every_other((rank == lowest) & alive, rank)
             symbols[hit] = self.made[rank[hit]]
             alive[1:] &= ~hit[:-1]
-            symbols, owner = symbols[alive], owner[alive]
+            symbols, owner, rank, changed = symbols[alive], owner[alive], rank[alive], hit[alive]
+            changed[:-1] |= changed[1:]  # a merged symbol makes new pairs with both neighbours
+            places = np.flatnonzero(changed)
+            rank[places] = self._pair_ranks(symbols, owner, places)
         if not done:
             return np.empty(0, np.int64), np.empty(0, np.int64)
         symbols, owner = map(np.concatenate, zip(*done, strict=True))
@@ -113,8 +124,8 @@ class PreTokens:
     def __init__(self, definition: dict, path: str):
         self.path = path
         pattern = definition["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self.pattern = regex.compile(pattern)
         self.simple = re.compile(pattern.replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9"), re.ASCII)  # the same on lower-case ASCII
+        self.settled = re.compile(functools.reduce(lambda p, kind: p.replace(kind, _members(kind)), (r"\p{L}", r"\p{N}", r"\s"), pattern))
         self.special = {t["content"] for t in definition["added_tokens"]}
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.byte_of = {letter: b for b, letter in _byte_letters().items()}
@@ -130,7 +141,7 @@ class PreTokens:
         if text.isascii():
             return self.simple.findall(text.lower())
         if _SETTLED.fullmatch(text):
-            return self.pattern.findall(_lowered(text))
+            return self.settled.findall(_lowered(text))
         plain = self.library.normalizer.normalize_str(text)
         return [bytes(self.byte_of[c] for c in p).decode() for p, _ in self.library.pre_tokenizer.pre_tokenize_str(plain)]
 
