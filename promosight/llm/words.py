@@ -63,7 +63,7 @@ class Words:
     ``hashes`` has one 64-bit value per word; text ``i`` (row ``first + i`` of the
     batch) owns words ``offsets[i]`` to ``offsets[i + 1]``. ``begin`` and ``end``
     are byte positions in ``data``, the texts' joined UTF-8 bytes. ``stems`` hashes
-    the first bytes of each word, where they were asked for.
+    the first letters of each word, where they were asked for.
     """
 
     first: int
@@ -95,7 +95,7 @@ def split_words(texts: pa.Array, fold_case: bool = False, stem: int = 0) -> Iter
     """Yield the words of all texts, in pieces of about ``PIECE_BYTES`` of whole texts.
 
     ``fold_case`` hashes the letters A-Z as a-z. With ``stem`` the first so many
-    bytes of each word are hashed too. Empty and null texts have no words.
+    letters of each word are hashed too. Empty and null texts have no words.
     """
     if len(texts) == 0:
         return
@@ -126,7 +126,11 @@ def _hash_piece(data: np.ndarray, offsets: np.ndarray, first: int, fold_case: bo
     total = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUE[_LOWER[data] if fold_case else data] * _POWERS.up[:n], out=total[1:])
     hashes = mix((total[end] - total[begin]) * _POWERS.down[begin])
-    stems = mix((total[np.minimum(begin + stem, end)] - total[begin]) * _POWERS.down[begin]) if stem else None
+    stems = None
+    if stem:
+        letters = np.concatenate([np.flatnonzero((data & 0xC0) != 0x80), np.full(stem, n)])
+        cut = np.minimum(letters[np.searchsorted(letters, begin) + stem], end)
+        stems = mix((total[cut] - total[begin]) * _POWERS.down[begin])
     return Words(first, hashes, np.searchsorted(begin, offsets), begin, end, data, stems)
 
 
