@@ -4,9 +4,9 @@ Two texts are linked when their sets' Jaccard similarity reaches a threshold.
 Such texts must share a token among the first few of each under *any* order of
 all shingles. Several random orders are used:
 
-1. Shingles among a text's first ones that no different text has speak against
-   it in every order at once. A text with more of them than the threshold allows
-   has no partner, and drops out before anything is compared.
+1. The more first shingles are taken, the more of them partners must share. A text
+   that shares fewer with all other texts together has no partner, and drops out
+   before anything is compared.
 2. The texts left meet in cells: every shingle among the first under one order
    leads to the smallest key that has it, so a group of near copies gathers in a
    few cells instead of one for each shingle.
@@ -85,12 +85,16 @@ def _profiles(documents: DataFrame, size: int, id_column: str) -> DataFrame:
 
 
 def _without_partner(documents: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
-    """Sets with too many shingles of their own among the first ones of all orders."""
+    """Sets that share too few of their first shingles with others to have a partner.
+
+    With ``may_differ(n)`` more first shingles than needed, partners share one more
+    than the smaller of them has spare; it has ``percent`` hundredths of ``n`` at least.
+    """
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             shingles, keys = [], []
             for _, own in shingle_sets(batch.column(0), size):
-                shingles.append(np.unique(np.concatenate([first_shingles(own, order, percent) for order in ORDERS])))
+                shingles.append(first_shingles(own, ORDERS[0], percent, may_differ(len(own), percent)))
                 keys.append(np.full(len(shingles[-1]), set_key(own)))
             if keys:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(shingles).view(np.int64)), pa.array(np.concatenate(keys))],
@@ -99,8 +103,9 @@ def _without_partner(documents: DataFrame, sets: DataFrame, size: int, percent:
     owned = (documents.select("text").mapInArrow(first, "shingle long, set long")
              .groupBy("shingle").agg(F.min("set").alias("set"), F.max("set").alias("last")).where("set = last")
              .groupBy("set").agg(F.count("*").alias("own")))
-    allowed = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100)
-    return owned.join(sets, "set").where(F.col("own") > allowed).select("set")
+    n, least = F.col("n_shingles"), F.ceil(F.col("n_shingles") * percent / 100)
+    used = F.least(2 * (n - least) + 1, n)
+    return owned.join(sets, "set").where(used - F.col("own") <= least - F.ceil(least * percent / 100)).select("set")
 
 
 def _set_rows(documents: DataFrame, size: int) -> DataFrame:
