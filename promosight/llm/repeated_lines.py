@@ -1,12 +1,10 @@
 """Removal of runs of lines that repeat across a corpus, written with DataFrame functions only.
 
-The lines of all documents form one long sequence whose suffixes are ranked by
-prefix doubling: a line's first name is its hash, and the name for twice as many
-lines combines the names of both halves. Suffixes with equal names share that many
-first lines; they are the intervals of the suffix order whose common prefix is at
-least as long. Doubling stops once every run in question is long enough to be told
-apart from chance, as longer common prefixes would not change what is removed:
-overlapping runs add up to the maximal repeated ones.
+A line goes if it lies in any run that repeats an earlier one. Long runs need not
+be put together for that. From each line on, the shortest run with enough words is
+looked up, and so is the shortest one that ends with the line. If a long run
+repeats, so do all of those inside it, and together they cover it: a line is the
+start of one, or, with too few words after it, part of the one at the end.
 """
 
 from __future__ import annotations
@@ -17,6 +15,24 @@ from pyspark.sql import functions as F
 from promosight.session import materialize
 
 
+def _shortest_runs(min_words: int) -> tuple[F.Column, F.Column]:
+    """The shortest runs of at least ``min_words`` words that start and that end with a line; null if there is none.
+
+    The second is also null if it is the shortest one from its own first line on.
+    """
+    starting = ending = None
+    for k in range(min_words):
+        on = [F.col("line"), *(F.col(f"after{i}") for i in range(1, k + 1))]
+        back = [*(F.col(f"before{i}") for i in range(k, 0, -1)), F.col("line")]
+        runs = [F.struct(F.xxhash64(*(x["name"] for x in run)).alias("name"), run[0]["start"].alias("start"), run[-1]["start"].alias("end"))
+                for run in (on, back)]
+        enough = [sum((x["words"] for x in run[1:]), run[0]["words"]) >= min_words for run in (on, back)]
+        spare = sum((x["words"] for x in back[:-1]), F.lit(0)) >= min_words
+        starting = starting.when(enough[0], runs[0]) if k else F.when(enough[0], runs[0])
+        ending = ending.when(enough[1], F.when(spare, runs[1])) if k else F.when(enough[1], F.when(spare, runs[1]))
+    return starting, ending
+
+
 def remove_repeated_lines(documents: DataFrame, min_words: int = 8, id_column: str = "doc_id") -> DataFrame:
     """Delete every line of a repeated run but in the run's first occurrence.
 
@@ -31,20 +47,13 @@ def remove_repeated_lines(documents: DataFrame, min_words: int = 8, id_column: s
     lines = (documents.select(F.col(id_column).alias("id"), F.xxhash64(id_column, "text").alias("key"), "text")
              .select("id", "key", F.posexplode(F.split("text", "\n")).alias("start", "line"))
              .withColumn("line", F.trim(F.regexp_replace("line", "\\s+", " "))).where("line <> ''"))
-    data = lines.select("id", "key", "start", F.xxhash64("line").alias("name"), F.size(F.split("line", " ")).alias("words"),
-                        F.col("start").alias("end"), F.lit(None).cast("struct<name:long,end:int>").alias("run"))
-    order = Window.partitionBy("key", "id").orderBy("start")
-    length = 1
-    while True:
-        enough = F.when(F.col("words") >= min_words, F.struct("name", "end"))
-        data = data.withColumn("run", F.coalesce("run", enough))
-        if length >= min_words:
-            break
-        data = data.select("id", "key", "start", "run", F.xxhash64("name", F.lead("name", length).over(order)).alias("name"),
-                           (F.col("words") + F.lead("words", length).over(order)).alias("words"),
-                           F.lead("end", length).over(order).alias("end"))
-        length *= 2
-    runs = data.where("run is not null").select("id", "key", "start", "run.name", "run.end")
+    data = lines.select("id", "key", F.struct("start", F.xxhash64("line").alias("name"), F.size(F.split("line", " ")).alias("words")).alias("line"))
+    order = Window.partitionBy("key", "id").orderBy("line.start")
+    after = [F.lead("line", k).over(order).alias(f"after{k}") for k in range(1, min_words)]
+    before = [F.lag("line", k).over(order).alias(f"before{k}") for k in range(1, min_words)]
+    runs = (data.select("id", "key", "line", *after, *before)
+            .select("id", "key", F.explode(F.array(*_shortest_runs(min_words))).alias("run"))
+            .where("run is not null").select("id", "key", "run.*"))
     place = F.struct("id", "key", "start")
     first = runs.groupBy("name").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last").select("name", "first")
     later = runs.join(first, "name").where(place != F.col("first")).select("key", F.explode(F.sequence("start", "end")).alias("at"))
