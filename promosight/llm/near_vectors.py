@@ -10,11 +10,12 @@ forest instead of all pairs.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from promosight.llm.shared import connected_components
@@ -45,23 +46,23 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.98, pivots: int = 8, id_c
 
     Returns one row per input row: the id, ``n_links`` (other vectors linked
     directly), ``component_id`` (smallest id that links lead to) and ``kept``
-    (whether that is the row's own id). Vectors that are null, zero, of another
-    length than most or hold null or non-finite values, and those without label or
-    id, link with nothing. Rows that repeat an id count as one vector.
+    (whether that is the row's own id). Only vectors of equal length are compared.
+    Vectors that are null, zero or hold null or non-finite values, and those without
+    label or id, link with nothing. Rows that repeat an id count as one vector.
     """
     good = vectors.where(F.col(id_column).isNotNull() & F.col("label").isNotNull() & F.col("embedding").isNotNull())
     good = good.select(F.col(id_column).alias("id"), "label", F.transform("embedding", lambda x: x.cast("double")).alias("v"))
     square = F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x)
     good = good.where((square > 0) & (square < float("inf"))).groupBy("id").agg(F.min(F.struct("label", "v")).alias("x"))
     good = materialize(good.select("id", "x.label", "x.v", F.size("x.v").alias("width")))
-    links = None
-    for width, in good.groupBy("width").count().orderBy(F.desc("count")).limit(1).select("width").collect():
-        own = good.where(F.col("width") == width)
-        chosen = unit(np.array([r.v for r in own.orderBy(F.xxhash64("id")).limit(pivots).select("v").collect()]))
-        links = materialize(_cell_links(own, chosen, cosine))
-    if links is None:
+    nth = F.row_number().over(Window.partitionBy("width").orderBy(F.xxhash64("id"), "id"))
+    chosen = defaultdict(list)
+    for width, v in good.withColumn("nth", nth).where(F.col("nth") <= pivots).select("width", "v").collect():
+        chosen[width].append(v)
+    if not chosen:
         return vectors.select(id_column, F.lit(0).cast("long").alias("n_links"), F.col(id_column).alias("component_id"),
                               F.col(id_column).isNotNull().alias("kept"))
+    links = materialize(_cell_links(good, {width: unit(np.array(own)) for width, own in chosen.items()}, cosine))
     counts = links.where("n > 0").groupBy("a").agg(F.sum("n").alias("n_links"))
     groups = connected_components(links.where("b is not null").select("a", "b"))
     found = vectors.select(id_column).join(counts.withColumnRenamed("a", id_column), id_column, "left").join(
@@ -71,31 +72,32 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.98, pivots: int = 8, id_c
                         F.coalesce(component == F.col(id_column), F.lit(False)).alias("kept"))
 
 
-def _cell_links(vectors: DataFrame, pivots: np.ndarray, cosine: float) -> DataFrame:
+def _cell_links(vectors: DataFrame, pivots: dict[int, np.ndarray], cosine: float) -> DataFrame:
     """Rows with a vector ``a`` and either its number of links ``n`` in a block or a linked vector ``b``."""
     reach = float(np.sqrt(max(2 - 2 * cosine, 0)))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            values = np.array(batch.column(2).to_pylist())
-            home, near = cells_of(unit(values), pivots, reach)
-            row, cell = np.nonzero(near)
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)),
-                                              pa.array(cell.astype(np.int32)), pa.array(home[row] == cell),
-                                              pa.array([values[r].tobytes() for r in row], pa.binary())],
-                                             names=["id", "label", "cell", "home", "v"])
+            widths = batch.column(3).to_numpy()
+            for width in np.unique(widths):
+                own = batch.filter(pa.array(widths == width))
+                values = np.array(own.column(2).to_pylist())
+                home, near = cells_of(unit(values), pivots[int(width)], reach)
+                row, cell = np.nonzero(near)
+                yield pa.RecordBatch.from_arrays([own.column(0).take(pa.array(row)), own.column(1).take(pa.array(row)),
+                                                  pa.array(np.full(len(row), width, np.int32)), pa.array(cell.astype(np.int32)), pa.array(home[row] == cell),
+                                                  pa.array([values[r].tobytes() for r in row], pa.binary())],
+                                                 names=["id", "label", "width", "cell", "home", "v"])
 
     kind = vectors.schema["label"].dataType.simpleString()
-    dealt = materialize(vectors.select("id", "label", "v").mapInArrow(deal, f"id long, label {kind}, cell int, home boolean, v binary"))
-    sizes = dealt.groupBy("label", "cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    rows = dealt.join(F.broadcast(sizes) if sizes.count() < 100_000 else sizes, ["label", "cell"])
+    dealt = materialize(vectors.select("id", "label", "v", "width").mapInArrow(deal, f"id long, label {kind}, width int, cell int, home boolean, v binary"))
+    sizes = dealt.groupBy("label", "width", "cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    rows = dealt.join(F.broadcast(sizes) if sizes.count() < 100_000 else sizes, ["label", "width", "cell"])
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    asks = rows.where("home").select("label", "cell", own.alias("i"), other.alias("j"), F.lit(True).alias("asks"), "id", "v")
-    answers = rows.select("label", "cell", other.alias("i"), own.alias("j"), F.lit(False).alias("asks"), "id", "v")
-    groups = ["label", "cell", "i", "j"]
+    asks = rows.where("home").select("label", "width", "cell", own.alias("i"), other.alias("j"), F.lit(True).alias("asks"), "id", "v")
+    answers = rows.select("label", "width", "cell", other.alias("i"), own.alias("j"), F.lit(False).alias("asks"), "id", "v")
+    groups = ["label", "width", "cell", "i", "j"]
 
     def compare(group: pa.Table) -> pa.Table:
         ids, asking = group["id"].to_numpy(), group["asks"].to_numpy()
