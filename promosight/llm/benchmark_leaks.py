@@ -5,7 +5,7 @@ step, moves on or stays by a random bit of the word it stands on (the CGK
 embedding); two sequences a few edits apart soon walk in step again, so edit
 distance becomes Hamming distance between the words read. Each repetition uses
 another walk and samples a few of its steps as a key. A text's windows start at
-the rare words that items have near their start, since every key samples step 0.
+rare words of the items' first half, since every key samples step 0.
 Windows that share a key with an item are aligned with it exactly.
 """
 
@@ -30,13 +30,14 @@ WALKS = (1, 4, 8, 16, 32)
 class Search:
     """Parameters: allowed edits as hundredths of an item's words, and the size of the index.
 
-    Every item is indexed from ``starts`` of its words, under ``repetitions`` walks of
+    Every item is indexed from ``starts`` of its words, half of them so far in that
+    all allowed edits can come before them, under ``repetitions`` walks of
     which ``samples`` steps and the first are read.
     """
 
     edits: int = 20
-    starts: int = 4
-    repetitions: int = 8
+    starts: int = 6
+    repetitions: int = 16
     samples: int = 3
     items_per_pass: int = 5000
 
@@ -96,8 +97,13 @@ class Index:
         uses = Counter(int(w) for item in index.items for w in item)
         chosen, known = set(), defaultdict(set)
         for number, item in enumerate(index.items):
-            near = np.arange(max(1, len(item) // 3))
-            rare = np.array(sorted(near, key=lambda i: (uses[int(item[i])], -index.lengths[number][i], i))[:search.starts])
+            third, allowed = max(1, len(item) // 3), search.edits * len(item) // 100
+
+            def rarity(i: int, item=item, number=number) -> tuple:
+                return uses[int(item[i])], -index.lengths[number][i], i
+
+            rare = sorted(range(allowed, min(allowed + third, len(item))), key=rarity)[:search.starts // 2]
+            rare = np.array(rare + sorted(set(range(third)) - set(rare), key=rarity)[:search.starts - len(rare)])
             chosen.update(item[rare].tolist())
             padded = np.concatenate([item, np.zeros(WALKS[-1], np.uint64)])
             for repetition in range(search.repetitions):
