@@ -18,10 +18,12 @@ from promosight.llm import (
     packing,
     page_archive,
     personal_data,
+    ranked_search,
     repeated_lines,
     repeated_passages,
     similar_texts,
     token_counts,
+    token_files,
     toxicity,
 )
 
@@ -93,3 +95,14 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
               for k, kind in enumerate(personal_data.KINDS)]
     return found.select("doc_id", *counts, F.sha2(written("base"), 256).alias("base_sha256"), written("spans").alias("spans"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by the words they share."""
+    return ranked_search.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), k=50)
+
+
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place, length and checksum in token files that were written from the documents and read again."""
+    path = token_files.write_token_files(table(spark, data_dir, "documents"), vocabulary())
+    return token_files.read_token_files(spark, path).withColumnRenamed("id", "doc_id")
