@@ -68,9 +68,12 @@ def split_valid_purchases(distinct_rows: DataFrame) -> tuple[DataFrame, DataFram
 
     Curated rows keep every source column, with ``transaction_date`` as a date
     plus ``year`` and ``month``. Quarantined rows keep the raw text and gain
-    ``reasons`` (array of rule names).
+    ``reasons`` (array of rule names); values that could not be read stay in ``unreadable``.
     """
-    flagged = distinct_rows.withColumn("reasons", problem_reasons())
+    reasons = problem_reasons()
+    if "unreadable" in distinct_rows.columns:
+        reasons = F.when(F.size("unreadable") > 0, F.array_append(reasons, F.lit("unreadable_value"))).otherwise(reasons)
+    flagged = distinct_rows.withColumn("reasons", reasons)
     valid = with_calendar(flagged.where(F.size("reasons") == 0).drop("reasons")).select(*PURCHASE_COLUMNS)
     quarantined = flagged.where(F.size("reasons") > 0)
     return valid, quarantined
@@ -84,17 +87,19 @@ def curate_purchases(purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
 def split_valid_dimension(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Split a dimension table into rows with a unique non-null key and quarantined rows.
 
-    A row is quarantined when its key is null or when the key appears more than
-    once (then every row of that key is). Repeated keys are found with a grouped
-    count, which combines map-side, and joined back by key.
+    A row is quarantined when its key is null, when the key appears more than
+    once (then every row of that key is) or when a value is listed in ``unreadable``. Repeated keys are
+    found with a grouped count, which combines map-side, and joined back by key.
     """
     repeated = (rows.where(F.col(key).isNotNull()).groupBy(key).count()
                 .where(F.col("count") > 1).select(key, F.lit(True).alias("_repeated")))
     flagged = rows.join(repeated, key, "left")
     reason = (F.when(F.col(key).isNull(), F.lit("null_key"))
               .when(F.col("_repeated"), F.lit("repeated_key")))
+    if "unreadable" in rows.columns:
+        reason = F.when(F.size("unreadable") > 0, F.lit("unreadable_value")).otherwise(reason)
     flagged = flagged.withColumn("reason", reason).drop("_repeated")
-    return flagged.where(F.col("reason").isNull()).drop("reason"), flagged.where(F.col("reason").isNotNull())
+    return flagged.where(F.col("reason").isNull()).drop("reason", "unreadable"), flagged.where(F.col("reason").isNotNull())
 
 
 # Independent SQL (DuckDB) of the curated purchase table.

@@ -18,7 +18,8 @@ from promosight.operators.curation import (
 )
 from promosight.operators.star import MASTER_COLUMNS, build_master
 from promosight.session import join_path, table_exists, work_path
-from promosight.sources import read_table
+from promosight.sources import check_columns, read_checked, read_table
+from promosight.sources.tables import read_csv
 
 DIMENSION_KEYS = {"customers": "customer_id", "products": "product_id", "campaigns": "campaign_id"}
 
@@ -36,22 +37,44 @@ def write_by(df: DataFrame, column: str, path: str, mode: str = "overwrite") ->
 def load_promo_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Read the four raw tables by column name, validate them and write curated copies.
 
-    ``fmt`` is the format of the raw files: ``parquet``, ``csv`` (with a header) or ``json``.
+    ``fmt`` is the format of the raw files, such as ``parquet``, ``json`` or ``csv`` (see :func:`load_csv_folder`).
     Returns one row per table with rows read, written, quarantined and dropped as copies.
     """
+    if fmt == "csv":
+        return load_csv_folder(spark, data_dir, output_dir)
+    return _load({table: read_checked(spark, data_dir, table, fmt) for table in ("purchases", *DIMENSION_KEYS)}, output_dir)
+
+
+def load_csv_folder(spark: SparkSession, csv_dir: str, output_dir: str | None = None, files: dict[str, str] | None = None) -> DataFrame:
+    """Load the four retail tables from headed CSV files, with the results of :func:`load_promo_tables`.
+
+    ``files`` names a table's file or folder of files where it is not ``<table>.csv``, such as
+    ``{"purchases": "transactions.csv"}``. Columns are found by their header names, in any order. A row with
+    a value that does not have its column's type goes to quarantine, which keeps the value's text. Every
+    file is parsed once, into a typed table below the checkpoint folder.
+    """
+    staged = work_path(spark, "from_csv", fresh=True)
+    texts = {table: check_columns(read_csv(spark, join_path(csv_dir, (files or {}).get(table, f"{table}.csv"))), table)
+             for table in ("purchases", *DIMENSION_KEYS)}
+    for table, rows in texts.items():
+        rows.write.parquet(f"{staged}/{table}")
+    return _load({table: spark.read.schema(rows.schema).parquet(f"{staged}/{table}") for table, rows in texts.items()}, output_dir)
+
+
+def _load(tables: dict[str, DataFrame], output_dir: str | None) -> DataFrame:
+    """Write curated and quarantined rows of checked tables below ``output_dir`` and count them."""
+    spark = tables["purchases"].sparkSession
     out = output_dir or work_path(spark, "curated", fresh=True)
     stats = []
-    raw = read_table(spark, data_dir, "purchases", fmt, cast_mode="try")
-    valid, bad = curate_purchases(raw)
+    valid, bad = curate_purchases(tables["purchases"])
     write_by(valid, "month", join_path(out, "purchases"))
     bad.write.mode("overwrite").parquet(join_path(out, "quarantine", "purchases"))
-    read = raw.count()
+    read = tables["purchases"].count()
     written = spark.read.parquet(join_path(out, "purchases")).count()
     quarantined = spark.read.parquet(join_path(out, "quarantine", "purchases")).count()
     stats.append(("purchases", read, written, quarantined, read - written - quarantined))
     for table, key in DIMENSION_KEYS.items():
-        rows = read_table(spark, data_dir, table, fmt, cast_mode="try")
-        good, bad = split_valid_dimension(rows, key)
+        good, bad = split_valid_dimension(tables[table], key)
         good.write.mode("overwrite").parquet(join_path(out, table))
         bad.write.mode("overwrite").parquet(join_path(out, "quarantine", table))
         n_good = spark.read.parquet(join_path(out, table)).count()
@@ -78,9 +101,9 @@ def ingest_purchases(spark: SparkSession, data_dir: str, curated_path: str | Non
     base = work_path(spark, "ingest", fresh=True) if curated_path is None else None
     curated_path = curated_path or f"{base}/curated"
     quarantine_path = quarantine_path or (f"{base}/quarantine" if base else curated_path.rstrip("/") + "_quarantine")
-    valid, bad = split_valid_purchases(distinct_purchases(read_table(spark, data_dir, "purchases", cast_mode="try")))
+    valid, bad = split_valid_purchases(distinct_purchases(read_checked(spark, data_dir, "purchases")))
     if table_exists(spark, curated_path):
-        months = [row.month for row in with_calendar(read_table(spark, data_dir, "purchases", cast_mode="try"))
+        months = [row.month for row in with_calendar(read_checked(spark, data_dir, "purchases"))
                   .select("month").distinct().collect()]
         known = loaded_purchases(spark, curated_path, [m for m in months if m])
         valid = valid.join(known, ["month", "transaction_id"], "left_anti")

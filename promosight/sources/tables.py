@@ -8,7 +8,9 @@ header row), JSON and ORC inputs are supported.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -91,6 +93,13 @@ SCORE_REQUESTS = T.StructType([
     T.StructField("requested_by", T.StringType()),
 ])
 
+CAMPAIGN_CONTACTS = T.StructType([
+    T.StructField("contact_id", T.LongType()),
+    T.StructField("campaign_id", T.StringType()),
+    T.StructField("customer_id", T.LongType()),
+    T.StructField("contacted_at", T.TimestampType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "purchases": PURCHASES,
     "customers": CUSTOMERS,
@@ -98,6 +107,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "campaigns": CAMPAIGNS,
     "profiles": PROFILES,
     "score_requests": SCORE_REQUESTS,
+    "campaign_contacts": CAMPAIGN_CONTACTS,
 }
 
 # Columns an analysis cannot do without; the rest of a schema may be absent.
@@ -110,6 +120,7 @@ REQUIRED: dict[str, tuple[str, ...]] = {
                   "campaign_number_of_type", "reach"),
     "profiles": tuple(f.name for f in PROFILES.fields),
     "score_requests": ("request_id", "customer_id", "requested_at"),
+    "campaign_contacts": ("campaign_id", "customer_id", "contacted_at"),
 }
 
 TABLE_NAMES = tuple(SCHEMAS)
@@ -119,51 +130,107 @@ class MissingColumnError(ValueError):
     """A required input column is absent."""
 
 
-def bind_columns(df: DataFrame, table: str, cast_mode: str = "strict") -> DataFrame:
+#: Column of raw CSV rows that holds the text of rows with more or fewer fields than the header.
+MALFORMED = "_malformed_row"
+#: Column of checked rows with the name and text of every value that has not its column's type.
+UNREADABLE = "unreadable"
+
+
+def _present_columns(df: DataFrame, table: str) -> dict[str, str]:
+    """The input's columns by lower-case name; raises :class:`MissingColumnError` if a required one is absent."""
+    present = {c.lower(): c for c in df.columns}
+    missing = [c for c in REQUIRED[table] if c.lower() not in present]
+    if missing:
+        raise MissingColumnError(f"{table}: missing required column(s) {', '.join(missing)}")
+    return present
+
+
+def bind_columns(df: DataFrame, table: str) -> DataFrame:
     """Select the declared columns of ``table`` by name and cast them.
 
     Extra input columns are dropped. A missing required column raises
     :class:`MissingColumnError`; a missing optional column becomes a typed null.
-    ``cast_mode="try"`` turns values that do not convert into nulls instead of
-    failing, which is what a curated load wants before it validates rows.
+    A value that does not convert fails the job; :func:`check_columns` keeps it instead.
     """
-    schema = SCHEMAS[table]
-    types = {f.name: f.dataType for f in df.schema.fields}
-    present = {c.lower(): c for c in types}
-    missing = [c for c in REQUIRED[table] if c.lower() not in present]
-    if missing:
-        raise MissingColumnError(f"{table}: missing required column(s) {', '.join(missing)}")
+    present, types = _present_columns(df, table), {f.name: f.dataType for f in df.schema.fields}
     cols = []
-    for field in schema.fields:
+    for field in SCHEMAS[table].fields:
         source = present.get(field.name.lower())
         if source is None:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
             continue
         col = F.col(f"`{source}`")
         if types[source] != field.dataType:
-            col = col.try_cast(field.dataType) if cast_mode == "try" else col.cast(field.dataType)
+            col = col.cast(field.dataType)
         cols.append(col.alias(field.name) if source != field.name or types[source] != field.dataType else col)
     return df.select(cols)
 
 
+def _converted(col: Column, source: T.DataType, target: T.DataType) -> Column:
+    """``col`` in the target type, or null; whole numbers may be written with zeros after the point."""
+    if isinstance(source, T.StringType) and isinstance(target, (T.IntegerType, T.LongType)):
+        col = F.regexp_replace(col, r"^(\s*[+-]?\d+)\.0*(\s*)$", "$1")
+    return col.try_cast(target)
+
+
+def check_columns(df: DataFrame, table: str) -> DataFrame:
+    """The declared columns as in :func:`bind_columns`, and what could not be read.
+
+    A value without its column's type becomes null there and is listed in
+    ``unreadable`` with its column and text, so that a load can set the row aside as it came.
+    A CSV row with more or fewer fields than its header is listed as a whole, without a column.
+    """
+    present, types = _present_columns(df, table), {f.name: f.dataType for f in df.schema.fields}
+    cols, unread = [], []
+    for field in SCHEMAS[table].fields:
+        source = present.get(field.name.lower())
+        if source is None or types[source] == field.dataType:
+            cols.append((F.lit(None).cast(field.dataType) if source is None else F.col(f"`{source}`")).alias(field.name))
+            continue
+        raw = F.col(f"`{source}`")
+        typed = _converted(raw, types[source], field.dataType)
+        cols.append(typed.alias(field.name))
+        unread.append(F.when(raw.isNotNull() & typed.isNull(), F.struct(F.lit(field.name).alias("column"), raw.cast("string").alias("value"))))
+    if MALFORMED in df.columns:
+        unread.append(F.when(F.col(MALFORMED).isNotNull(), F.struct(F.lit(None).cast("string").alias("column"), F.col(MALFORMED).alias("value"))))
+    found = F.array_compact(F.array(*unread)) if unread else F.array()
+    return df.select(*cols, found.cast("array<struct<column:string,value:string>>").alias(UNREADABLE))
+
+
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """All fields of headed CSV files as text, and ``MALFORMED``.
+
+    Quoted fields may hold commas, line breaks and doubled quotes. An empty field is
+    null and a quoted empty one is empty text. Texts are read unchanged, but in files whose rows end in a
+    carriage return and line feed, such a pair inside a text becomes a line feed. As only a reader that starts at the top of a
+    file can tell line breaks inside quotes from others, a file is read by one task: large
+    tables should come as many files. All files of a path must have the same header.
+    """
+    reader = spark.read.options(header=True, multiLine=True, quote='"', escape='"', enforceSchema=False,
+                                nullValue=f"null {uuid.uuid4().hex}", columnNameOfCorruptRecord=MALFORMED)
+    names = reader.csv(path).columns
+    return reader.schema(T.StructType([T.StructField(c, T.StringType()) for c in [*names, MALFORMED]])).csv(path)
+
+
 def read_raw(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read a file or folder as it is, columns untouched."""
-    reader = spark.read
     if fmt == "csv":
-        return reader.option("header", True).option("inferSchema", False).csv(path)
-    if fmt == "json":
-        return reader.json(path)
-    return reader.format(fmt).load(path)
+        return read_csv(spark, path)
+    return spark.read.format(fmt).load(path)
 
 
 def table_path(data_dir: str, table: str, fmt: str = "parquet") -> str:
     return f"{data_dir.rstrip('/')}/{table}.{fmt}"
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str, fmt: str = "parquet",
-               cast_mode: str = "strict") -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, table: str, fmt: str = "parquet") -> DataFrame:
     """Read one table of a data folder with its declared schema."""
-    return bind_columns(read_raw(spark, table_path(data_dir, table, fmt), fmt), table, cast_mode)
+    return bind_columns(read_raw(spark, table_path(data_dir, table, fmt), fmt), table)
+
+
+def read_checked(spark: SparkSession, data_dir: str, table: str, fmt: str = "parquet") -> DataFrame:
+    """Read one table like :func:`read_table`, with the values of a wrong type in ``unreadable``."""
+    return check_columns(read_raw(spark, table_path(data_dir, table, fmt), fmt), table)
 
 
 def load_tables(spark: SparkSession, data_dir: str, tables=("purchases", "customers", "products", "campaigns"),
