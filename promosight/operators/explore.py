@@ -73,6 +73,10 @@ class SliceFilter:
 
 DEFAULT_SLICE = SliceFilter()
 
+# Working-age buyers who lean on discounts for the goods that are promoted most.
+BARGAIN_SLICE = SliceFilter(city_tiers=("Tier 1", "Tier 2"), segments=("Budget", "Regular"), categories=("Electronics", "Beauty"),
+                            affinities=("At-Risk", "Addicted"), years=(2023, 2024), age=(25, 45))
+
 
 def filter_slice(purchases: DataFrame, customers: DataFrame, products: DataFrame,
                  flt: SliceFilter = DEFAULT_SLICE, columns=SLICE_COLUMNS) -> DataFrame:

@@ -6,10 +6,13 @@ and reads only the columns that its figures and the filter use.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from promosight.operators import explore as ex
 from promosight.operators.star import build_master
+from promosight.session import join_path, work_path
 from promosight.sources import read_table
 
 
@@ -94,3 +97,40 @@ def city_segment_matrix(spark: SparkSession, data_dir: str, flt: ex.SliceFilter
 
 def category_affinity_matrix(spark: SparkSession, data_dir: str, flt: ex.SliceFilter = ex.DEFAULT_SLICE) -> DataFrame:
     return ex.category_affinity_matrix(_slice(spark, data_dir, flt, ("category", LABEL, FULL_PRICE)))
+
+
+def explorer_run(spark: SparkSession, data_dir: str, output_dir: str | None = None, flt: ex.SliceFilter = ex.BARGAIN_SLICE,
+                 n: int = 15, min_txns: int = 50) -> DataFrame:
+    """Write the slice that ``flt`` selects and every breakdown of it below ``output_dir``.
+
+    The purchases are read once, to write the slice; the breakdowns read the columns that they
+    need from there, those of products from the written product figures. Running again into the same folder replaces
+    the tables. Returns each table's name and rows.
+    """
+    out = output_dir or work_path(spark, "explorer", fresh=True)
+
+    def saved(name: str, result: DataFrame) -> DataFrame:
+        result.write.mode("overwrite").parquet(join_path(out, name))
+        return spark.read.schema(result.schema).parquet(join_path(out, name))
+
+    sl = saved("filter_slice", _slice(spark, data_dir, flt))
+    stats = saved("product_stats", ex.product_stats(sl))
+    worst = ex.worst_products(stats, n, min_txns)
+    results = {
+        "slice_kpis": ex.slice_kpis(sl),
+        "affinity_mix_by_city": ex.affinity_mix_by_city(sl),
+        "full_price_by_segment": ex.full_price_by_segment(sl),
+        "margin_by_city_affinity": ex.margin_by_city_affinity(sl),
+        "discount_dependent_products": ex.discount_dependent_products(stats, n, min_txns),
+        "dependent_product_categories": ex.dependent_product_categories(worst),
+        "product_report": ex.product_report(worst),
+        "age_profile": ex.age_profile(sl),
+        "affinity_mix_by_channel": ex.affinity_mix_by_channel(sl),
+        "full_price_by_loyalty": ex.full_price_by_loyalty(sl),
+        "city_segment_matrix": ex.city_segment_matrix(sl),
+        "category_affinity_matrix": ex.category_affinity_matrix(sl),
+    }
+    with ThreadPoolExecutor(4) as pool:  # small jobs, which would leave most of a cluster idle one by one
+        tables = dict(zip(results, pool.map(saved, results, results.values()), strict=True))
+    tables |= {"filter_slice": sl, "product_stats": stats}
+    return spark.createDataFrame([(name, table.count()) for name, table in tables.items()], "table_name string, table_rows bigint")

@@ -14,7 +14,7 @@ import pytest
 
 from promosight.session import build_session
 
-RETAIL_TABLES = ("purchases", "customers", "products", "campaigns", "profiles", "score_requests")
+RETAIL_TABLES = ("purchases", "customers", "products", "campaigns", "profiles", "score_requests", "campaign_contacts")
 
 
 @pytest.fixture(scope="session")

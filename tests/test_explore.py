@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from promosight.operators import explore as ex
 from promosight.plans import explore as jobs
-from tests.compare import assert_matches_sql
+from tests.compare import assert_frames_match, assert_matches_sql
 
 CASES = [
     ("dimension_values", ex.DIMENSION_VALUES_SQL, ["dimension", "value"]),
@@ -152,3 +152,22 @@ def test_minimum_purchases_and_tie_order(spark):
              .withColumn("total_revenue", F.lit(1.0)).withColumn("addicted_pct", F.lit(0.0)))
     ranked = ex.discount_dependent_products(stats, n=5, min_txns=50).collect()
     assert [(r.rank, r.product_id) for r in ranked] == [(1, 40), (2, 10), (3, 20)]
+
+
+def test_explorer_run_writes_what_each_job_gives(spark, sf001, tmp_path):
+    flt, out = ex.SliceFilter(segments=("Budget", "Regular"), years=(2022, 2023), age=(20, 60)), str(tmp_path / "out")
+    counts = {r.table_name: r.table_rows for r in jobs.explorer_run(spark, sf001, out, flt, min_txns=5).collect()}
+    assert len(counts) == 14
+    for name, rows in counts.items():
+        options = {"min_txns": 5} if name in ("discount_dependent_products", "dependent_product_categories", "product_report") else {}
+        expected, written = getattr(jobs, name)(spark, sf001, flt=flt, **options).toPandas(), spark.read.parquet(f"{out}/{name}").toPandas()
+        assert len(written) == rows > 0
+        assert_frames_match(written, expected, [c for c in expected.columns if expected[c].dtype == object or "int" in str(expected[c].dtype)])
+
+
+def test_explorer_run_on_an_empty_slice_replaces_the_tables(spark, sf0001, tmp_path):
+    out = str(tmp_path / "out")
+    jobs.explorer_run(spark, sf0001, out)
+    counts = {r.table_name: r.table_rows for r in jobs.explorer_run(spark, sf0001, out, ex.SliceFilter(years=())).collect()}
+    assert counts.pop("slice_kpis") == 1
+    assert len(counts) == 13 and not any(counts.values())
