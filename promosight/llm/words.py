@@ -18,6 +18,8 @@ PIECE_BYTES = 4 << 20
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+#: For ``split_words``: only letters, digits and all beyond ASCII belong to words.
+TERM_BREAKS = np.array([not (chr(b).isalnum() or b > 127) for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -62,8 +64,7 @@ class Words:
 
     ``hashes`` has one 64-bit value per word; text ``i`` (row ``first + i`` of the
     batch) owns words ``offsets[i]`` to ``offsets[i + 1]``. ``begin`` and ``end``
-    are byte positions in ``data``, the texts' joined UTF-8 bytes. ``stems`` hashes
-    the first letters of each word, where they were asked for.
+    are byte positions in ``data``, the texts' joined UTF-8 bytes.
     """
 
     first: int
@@ -72,7 +73,6 @@ class Words:
     begin: np.ndarray
     end: np.ndarray
     data: np.ndarray
-    stems: np.ndarray | None = None
 
     def __len__(self) -> int:
         return len(self.offsets) - 1
@@ -91,11 +91,11 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, offsets.astype(np.int64)
 
 
-def split_words(texts: pa.Array, fold_case: bool = False, stem: int = 0) -> Iterator[Words]:
+def split_words(texts: pa.Array, fold_case: bool = False, breaks: np.ndarray = _SPACE) -> Iterator[Words]:
     """Yield the words of all texts, in pieces of about ``PIECE_BYTES`` of whole texts.
 
-    ``fold_case`` hashes the letters A-Z as a-z. With ``stem`` the first so many
-    letters of each word are hashed too. Empty and null texts have no words.
+    ``fold_case`` hashes the letters A-Z as a-z. ``breaks`` marks the bytes that part words. Empty and
+    null texts have no words.
     """
     if len(texts) == 0:
         return
@@ -104,16 +104,16 @@ def split_words(texts: pa.Array, fold_case: bool = False, stem: int = 0) -> Iter
     while row < len(texts):
         stop = int(np.searchsorted(offsets, offsets[row] + PIECE_BYTES, side="right")) - 1
         stop = min(max(stop, row + 1), len(texts))
-        yield _hash_piece(raw[offsets[row]:offsets[stop]], offsets[row:stop + 1] - offsets[row], row, fold_case, stem)
+        yield _hash_piece(raw[offsets[row]:offsets[stop]], offsets[row:stop + 1] - offsets[row], row, fold_case, breaks)
         row = stop
 
 
-def _hash_piece(data: np.ndarray, offsets: np.ndarray, first: int, fold_case: bool, stem: int) -> Words:
+def _hash_piece(data: np.ndarray, offsets: np.ndarray, first: int, fold_case: bool, breaks: np.ndarray) -> Words:
     n = len(data)
     if n == 0:
         none = np.empty(0, np.int64)
-        return Words(first, np.empty(0, np.uint64), np.zeros(len(offsets), np.int64), none, none, data, np.empty(0, np.uint64))
-    inside = ~_SPACE[data]
+        return Words(first, np.empty(0, np.uint64), np.zeros(len(offsets), np.int64), none, none, data)
+    inside = ~breaks[data]
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
@@ -126,12 +126,7 @@ def _hash_piece(data: np.ndarray, offsets: np.ndarray, first: int, fold_case: bo
     total = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUE[_LOWER[data] if fold_case else data] * _POWERS.up[:n], out=total[1:])
     hashes = mix((total[end] - total[begin]) * _POWERS.down[begin])
-    stems = None
-    if stem:
-        letters = np.concatenate([np.flatnonzero((data & 0xC0) != 0x80), np.full(stem, n)])
-        cut = np.minimum(letters[np.searchsorted(letters, begin) + stem], end)
-        stems = mix((total[cut] - total[begin]) * _POWERS.down[begin])
-    return Words(first, hashes, np.searchsorted(begin, offsets), begin, end, data, stems)
+    return Words(first, hashes, np.searchsorted(begin, offsets), begin, end, data)
 
 
 def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
