@@ -91,8 +91,9 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, offsets.astype(np.int64)
 
 
-def split_words(texts: pa.Array, fold_case: bool = False, breaks: np.ndarray = _SPACE) -> Iterator[Words]:
-    """Yield the words of all texts, in pieces of about ``PIECE_BYTES`` of whole texts.
+def split_words(texts: pa.Array, fold_case: bool = False, breaks: np.ndarray = _SPACE,
+                piece_bytes: int = PIECE_BYTES) -> Iterator[Words]:
+    """Yield the words of all texts, in pieces of about ``piece_bytes`` of whole texts.
 
     ``fold_case`` hashes the letters A-Z as a-z. ``breaks`` marks the bytes that part words. Empty and
     null texts have no words.
@@ -102,7 +103,7 @@ def split_words(texts: pa.Array, fold_case: bool = False, breaks: np.ndarray = _
     raw, offsets = text_buffers(texts)
     row = 0
     while row < len(texts):
-        stop = int(np.searchsorted(offsets, offsets[row] + PIECE_BYTES, side="right")) - 1
+        stop = int(np.searchsorted(offsets, offsets[row] + piece_bytes, side="right")) - 1
         stop = min(max(stop, row + 1), len(texts))
         yield _hash_piece(raw[offsets[row]:offsets[stop]], offsets[row:stop + 1] - offsets[row], row, fold_case, breaks)
         row = stop
