@@ -232,6 +232,23 @@ def fatigue_summary(profile: DataFrame) -> DataFrame:
                           "last5_conv", "decay_pct", "disc_escalation")
 
 
+def discount_reaction(series: DataFrame) -> DataFrame:
+    """After a run that converted worse than the one before it, is the type's next discount raised more often?
+
+    Looks at every run of :func:`campaign_series` with a run on both sides. A run that converted
+    as well as the one before counts as neither fall nor rise.
+    """
+    order = Window.partitionBy("campaign_type").orderBy("pos")
+    rate, before, then = F.col("conversion_rate"), F.col("before"), F.col("next_discount")
+    inner = series.withColumns({"before": F.lag("conversion_rate").over(order), "next_discount": F.lead("discount_pct").over(order)})
+    known, raised = before.isNotNull() & then.isNotNull(), then > F.col("discount_pct")
+    counts = inner.groupBy("campaign_type").agg(
+        *(agg for name, changed in (("fall", rate < before), ("rise", rate > before))
+          for agg in (F.count_if(known & changed).alias(f"{name}s"), F.count_if(known & changed & raised).alias(f"raised_after_{name}"))))
+    return counts.select("campaign_type", *(c for name in ("fall", "rise") for c in (
+        f"{name}s", f"raised_after_{name}", (ratio(f"raised_after_{name}", f"{name}s") * 100).alias(f"raised_after_{name}_pct"))))
+
+
 def campaign_type_revenue(purchases: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Revenue, margin, discount and distinct buyers of purchases attributed to each campaign type."""
     facts = distinct_purchases(purchases, ["campaign_id", "customer_id", "revenue", "margin", "discount_pct"])
@@ -271,6 +288,17 @@ r AS (SELECT *, (row_number() OVER (PARTITION BY campaign_type ORDER BY campaign
 SELECT campaign_type, campaign_id, campaign_number_of_type, pos, n, conversion_rate, discount_pct
 FROM r WHERE n >= 5"""
 
+DISCOUNT_REACTION_SQL = f"""WITH s AS ({CAMPAIGN_SERIES_SQL}),
+m AS (SELECT b.campaign_type, sign(b.conversion_rate - a.conversion_rate) AS change, c.discount_pct > b.discount_pct AS raised
+      FROM s b JOIN s a ON a.campaign_type = b.campaign_type AND a.pos = b.pos - 1
+               JOIN s c ON c.campaign_type = b.campaign_type AND c.pos = b.pos + 1),
+n AS (SELECT campaign_type, count(*) FILTER (WHERE change < 0) AS falls, count(*) FILTER (WHERE change < 0 AND raised) AS rf,
+             count(*) FILTER (WHERE change > 0) AS rises, count(*) FILTER (WHERE change > 0 AND raised) AS rr
+      FROM (SELECT DISTINCT campaign_type FROM s) LEFT JOIN m USING (campaign_type) GROUP BY 1)
+SELECT campaign_type, falls::BIGINT AS falls, rf::BIGINT AS raised_after_fall, rf / nullif(falls, 0) * 100 AS raised_after_fall_pct,
+       rises::BIGINT AS rises, rr::BIGINT AS raised_after_rise, rr / nullif(rises, 0) * 100 AS raised_after_rise_pct
+FROM n"""
+
 CAMPAIGN_TYPE_REVENUE_SQL = """WITH p AS (SELECT DISTINCT * FROM purchases)
 SELECT c.campaign_type, count(*)::BIGINT AS purchases, coalesce(sum(p.revenue), 0) AS revenue,
        avg(p.margin) AS avg_margin, avg(p.discount_pct) AS avg_discount,

@@ -4,9 +4,22 @@ from __future__ import annotations
 
 import inspect
 
-from promosight.plans import contacts, customers, explore, fatigue, ingest, overview, quality, scoring, streams, trends
+from promosight.plans import (
+    attribution,
+    contacts,
+    customers,
+    explore,
+    fatigue,
+    ingest,
+    overview,
+    quality,
+    reliance,
+    scoring,
+    streams,
+    trends,
+)
 
-_MODULES = (overview, explore, fatigue, contacts, quality, trends, customers, scoring, streams, ingest)
+_MODULES = (overview, explore, fatigue, contacts, attribution, reliance, quality, trends, customers, scoring, streams, ingest)
 
 
 def jobs() -> dict:

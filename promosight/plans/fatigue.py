@@ -36,6 +36,10 @@ def discount_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return fa.discount_trend(_series(spark, data_dir))
 
 
+def discount_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fa.discount_reaction(_series(spark, data_dir))
+
+
 def fatigue_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return fa.fatigue_curves(_series(spark, data_dir))
 

@@ -8,12 +8,14 @@ import tempfile
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from promosight.operators import features as feat
 from promosight.operators import overview as ov
 from promosight.plans import ingest
 from promosight.sources.tables import CUSTOMERS, PURCHASES
 from promosight.streaming import feeds
+from promosight.streaming.keyed import KeyedTable
 from tests.compare import assert_frames_match
 
 
@@ -96,7 +98,7 @@ def test_customer_feature_stream_equals_batch(spark, landing):
         land(spark, src, rows, f"f{i}")
     source = feeds.purchases_source(spark, src + "/*", max_files_per_trigger=1)
     feeds.start_customer_features(source, f"{work}/out", f"{work}/ckpt").awaitTermination()
-    streamed = spark.read.parquet(f"{work}/out").toPandas()
+    streamed = feeds.read_customer_features(spark, f"{work}/out").toPandas()
     customers = spark.createDataFrame([(1, 30, "F", "Tier 1", "Budget", 5.0, "Gold", "App", "Healthy")], CUSTOMERS)
     everything = spark.createDataFrame([r for f in files for r in f], PURCHASES)
     batch = feat.customer_features(everything, customers).select(*feeds.STREAM_FEATURE_COLUMNS).toPandas()
@@ -188,3 +190,31 @@ def test_job_stopped_inside_a_batch_goes_on_without_loss_or_repeats(spark, tmp_p
     for _ in range(2):
         curated = streams.stream_ingest_purchases(spark, "", source + "/*", str(out))
         assert sorted(r.transaction_id for r in curated.collect()) == ["A", "B", "C", "D", "F"]
+
+
+def test_keyed_table_replaces_only_what_a_batch_touches(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "k", {"total": F.sum("v")}, buckets=16)
+
+    def batch(number, rows):
+        table.upsert(spark.createDataFrame(rows, "k long, v long"), number)
+
+    batch(0, [(k, 1) for k in range(100)] + [(None, 1)])
+    before = {r.bucket: r for r in table.totals().collect()}
+    batch(1, [(5, 7), (None, 9), (500, 2)])
+    after = {r.bucket: r for r in table.totals().collect()}
+    assert {r.k: r.v for r in table.rows().collect()} == {**dict.fromkeys(range(100), 1), 5: 7, None: 9, 500: 2}
+    changed = {b for b in after if after[b].version == 1}
+    assert 1 <= len(changed) <= 3 and all(after[b] == before[b] for b in before.keys() - changed)
+    assert sum(r.total for r in after.values()) == 117
+    batch(1, [(5, 0)])  # a finished batch that comes again
+    assert table.rows().where("k = 5").first().v == 7
+
+
+def test_readers_see_the_last_finished_batch(spark, tmp_path):
+    """A batch that wrote its rows but stopped before it listed them is not seen, and runs again in full."""
+    table = KeyedTable(spark, str(tmp_path), "k")
+    table.upsert(spark.createDataFrame([(1, 1), (2, 1)], "k long, v long"), 0)
+    spark.createDataFrame([(1, 99)], "k long, v long").write.parquet(str(tmp_path / "rows" / "version=1" / "bucket=0"))
+    assert {r.k: r.v for r in table.rows().collect()} == {1: 1, 2: 1}
+    table.upsert(spark.createDataFrame([(1, 2)], "k long, v long"), 1)
+    assert {r.k: r.v for r in table.rows().collect()} == {1: 2, 2: 1}
