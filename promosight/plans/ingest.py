@@ -8,6 +8,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from promosight.operators import overview
 from promosight.operators.curation import (
     PURCHASE_COLUMNS,
     curate_purchases,
@@ -16,6 +17,8 @@ from promosight.operators.curation import (
     split_valid_purchases,
     with_calendar,
 )
+from promosight.operators.fatigue import campaign_fatigue_report
+from promosight.operators.features import customer_features
 from promosight.operators.star import MASTER_COLUMNS, build_master
 from promosight.session import join_path, table_exists, work_path
 from promosight.sources import check_columns, read_checked, read_table
@@ -129,28 +132,32 @@ def promo_analytics_run(spark: SparkSession, data_dir: str, output_dir: str | No
     Every step writes its table below ``output_dir`` once, and then a one-row
     table below ``done`` that says so. A step with that row is skipped and one
     that stopped half-way runs again, so a rerun resumes where the last run
-    ended. Scoring loads the model that the training step saved. Returns one
+    ended. The raw purchases are read by the first two steps alone; the others use the enriched table, which holds each
+    purchase once, and the written customer features. Scoring loads the model that the training step saved. Returns one
     row per step with its status, rows and seconds.
     """
-    from promosight.plans import customers, fatigue, overview, scoring
+    from promosight.plans import scoring
 
     out = output_dir or work_path(spark, "run", fresh=True)
 
+    def written(name: str) -> DataFrame:
+        return spark.read.parquet(join_path(out, name))
+
     def saved(name: str, result: DataFrame) -> DataFrame:
         result.write.mode("overwrite").parquet(join_path(out, name))
-        return spark.read.parquet(join_path(out, name))
+        return written(name)
 
     steps = [
         ("curated_tables", lambda: saved("load_counts", load_promo_tables(spark, data_dir, join_path(out, "curated")))),
         ("master_purchases", lambda: build_master_purchases(spark, data_dir, join_path(out, "master"))),
-        ("customer_features", lambda: customers.build_customer_features(spark, data_dir,
-                                                                        join_path(out, "customer_features"))),
-        ("revenue_kpis", lambda: saved("revenue_kpis", overview.revenue_kpis(spark, data_dir))),
-        ("monthly_revenue_split", lambda: saved("monthly_revenue_split", overview.monthly_revenue_split(spark, data_dir))),
-        ("fatigue_profile", lambda: fatigue.campaign_fatigue_report(spark, data_dir, join_path(out, "fatigue_profile"))),
-        ("model_metrics", lambda: scoring.train_affinity_model(spark, data_dir, join_path(out, "model"))),
+        ("customer_features", lambda: saved("customer_features", customer_features(
+            written("master"), read_table(spark, data_dir, "customers"), deduplicate=False))),
+        ("revenue_kpis", lambda: saved("revenue_kpis", overview.revenue_kpis(written("master")))),
+        ("monthly_revenue_split", lambda: saved("monthly_revenue_split", overview.monthly_revenue_split(written("master")))),
+        ("fatigue_profile", lambda: saved("fatigue_profile", campaign_fatigue_report(written("master"), read_table(spark, data_dir, "campaigns")))),
+        ("model_metrics", lambda: scoring.train_affinity_model(spark, data_dir, join_path(out, "model"), written("customer_features"))),
         ("scored_customers", lambda: scoring.score_customers(spark, data_dir, join_path(out, "scored_customers"),
-                                                             join_path(out, "model"))),
+                                                             join_path(out, "model"), written("customer_features"))),
     ]
     log = []
     for name, run in steps:

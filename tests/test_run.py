@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 
-from promosight.plans import ingest
+from promosight.plans import customers, fatigue, ingest, overview
 from promosight.sources import read_table
+from tests.compare import assert_frames_match
 
 
 def test_run_resumes(spark, sf0001):
@@ -15,6 +16,10 @@ def test_run_resumes(spark, sf0001):
     assert all(r.status == "done" for r in first.values())
     assert list(first) == ["curated_tables", "master_purchases", "customer_features", "revenue_kpis",
                            "monthly_revenue_split", "fatigue_profile", "model_metrics", "scored_customers"]
+    for name, job in (("revenue_kpis", overview.revenue_kpis), ("monthly_revenue_split", overview.monthly_revenue_split),
+                      ("customer_features", customers.build_customer_features), ("fatigue_profile", fatigue.fatigue_profile)):
+        expected = job(spark, sf0001).toPandas()
+        assert_frames_match(spark.read.parquet(f"{out}/{name}").toPandas(), expected, list(expected.columns[:1]), rel=1e-9, abs_tol=1.01e-4)
     second = {r.step: r for r in ingest.promo_analytics_run(spark, sf0001, out).collect()}
     assert all(r.status == "skipped" for r in second.values())
     assert {k: r.rows for k, r in second.items()} == {k: r.rows for k, r in first.items()}
