@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from promosight.functions import purchase_date, ratio
+from promosight.functions import AFFINITY_LABELS, SEGMENTS, purchase_date, ratio
 from promosight.operators.curation import distinct_purchases
-from promosight.operators.star import broadcast_if_small
+from promosight.operators.star import broadcast_if_small, clean_customers
+from promosight.session import materialize
 
 OVERLAPPING, SINGLE = "overlapping", "single"
 
@@ -83,6 +84,20 @@ def contact_fatigue_curve(exposed: DataFrame) -> DataFrame:
     return counted.withColumn("converted_pct", ratio("converted", "exposures") * 100)
 
 
+def daily_purchases(purchases: DataFrame) -> DataFrame:
+    """``n``, the distinct dated purchases of each customer and ``day``."""
+    return (distinct_purchases(purchases, ["customer_id", "transaction_date"])
+            .select("customer_id", purchase_date().alias("day")).where("customer_id is not null and day is not null")
+            .groupBy("customer_id", "day").agg(F.count(F.lit(1)).alias("n")))
+
+
+def totals_at(daily: DataFrame, asked: DataFrame, key: str) -> DataFrame:
+    """``asked`` (``key``, ``campaign_id``, ``day`` and more) with ``so_far``: the key's sum of ``n`` up to and including that day."""
+    so_far = F.sum("n").over(Window.partitionBy(key).orderBy("day").rangeBetween(Window.unboundedPreceding, 0))
+    return (daily.unionByName(asked, allowMissingColumns=True).withColumn("so_far", F.coalesce(so_far, F.lit(0)))
+            .where("campaign_id is not null").drop("n"))
+
+
 def campaign_pull_forward(contacts: DataFrame, campaigns: DataFrame, purchases: DataFrame, days: int = 14) -> DataFrame:
     """Daily purchases of each run's customers in the ``days`` before it, during it and in the ``days`` after it.
 
@@ -96,11 +111,7 @@ def campaign_pull_forward(contacts: DataFrame, campaigns: DataFrame, purchases:
     runs = campaigns.select("campaign_id", "start_date", "end_date")
     ends = F.array(F.date_sub("start_date", days + 1), F.date_sub("start_date", 1), F.col("end_date"), F.date_add("end_date", days))
     asked = exposures(contacts, campaigns, ["start_date", "end_date"]).select("customer_id", "campaign_id", F.posexplode(ends).alias("end", "day"))
-    daily = (distinct_purchases(purchases, ["customer_id", "transaction_date"])
-             .select("customer_id", purchase_date().alias("day")).where("customer_id is not null and day is not null")
-             .groupBy("customer_id", "day").agg(F.count(F.lit(1)).alias("n")))
-    so_far = F.coalesce(F.sum("n").over(Window.partitionBy("customer_id").orderBy("day").rangeBetween(Window.unboundedPreceding, 0)), F.lit(0))
-    totals = (daily.unionByName(asked, allowMissingColumns=True).withColumn("so_far", so_far).where("campaign_id is not null")
+    totals = (totals_at(daily_purchases(purchases), asked, "customer_id")
               .groupBy("campaign_id").agg(F.count_if(F.col("end") == 0).alias("customers"),
                                           *(F.sum(F.when(F.col("end") == k, F.col("so_far"))).alias(f"to_{k}") for k in range(4))))
 
@@ -115,6 +126,45 @@ def campaign_pull_forward(contacts: DataFrame, campaigns: DataFrame, purchases:
             .withColumn("change_pct", ratio(after - before, before) * 100))
 
 
+def campaign_uplift(contacts: DataFrame, campaigns: DataFrame, customers: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Purchases that each run gained: the change of the customers it reached less that of like customers it didn't reach.
+
+    A customer's change is its purchases during the run less those in the equally long span before. Like customers share segment
+    and given affinity label. The change of those not reached is that of their whole group less that of
+    the reached, so that only these are looked at one by one.
+    """
+    group = F.concat_ws(" ", "segment", "discount_affinity_label").alias("group")
+    groups = (clean_customers(customers).where(F.col("segment").isNotNull() & F.col("discount_affinity_label").isin(*AFFINITY_LABELS))
+              .select("customer_id", group))
+    sizes, small = groups.groupBy("group").agg(F.count(F.lit(1)).alias("size")), broadcast_if_small(groups)
+    daily = materialize(daily_purchases(purchases).join(small, "customer_id"))
+    length = F.greatest(F.datediff("end_date", "start_date") + 1, F.lit(0))
+    start, end = F.date_sub("start_date", 1), F.greatest("end_date", F.date_sub("start_date", 1))
+    points = F.explode(F.array(*(F.struct(day.alias("day"), F.lit(weight).alias("weight")) for day, weight in (
+        (end, 1), (start, -2), (F.date_add("start_date", -1 - length), 1))))).alias("point")
+
+    def change(rows: DataFrame, daily: DataFrame, key: str, *more: str) -> DataFrame:
+        asked = rows.select(key, "campaign_id", *more, points).select(key, "campaign_id", *more, "point.*")
+        return totals_at(daily, asked, key).withColumn("change", F.col("so_far") * F.col("weight"))
+
+    reached = exposures(contacts, campaigns, ["start_date", "end_date"]).join(small, "customer_id")
+    own = (change(reached, daily.drop("group"), "customer_id", "group").groupBy("campaign_id", "group")
+           .agg((F.count(F.lit(1)) / 3).alias("reached"), F.sum("change").alias("own")))
+    kinds = F.explode(F.array(*(F.lit(f"{segment} {label}") for segment in SEGMENTS for label in AFFINITY_LABELS))).alias("group")
+    runs = campaigns.select("campaign_id", "start_date", "end_date", kinds)
+    whole = (change(runs, daily.groupBy("group", "day").agg(F.sum("n").alias("n")), "group")
+             .groupBy("campaign_id", "group").agg(F.sum("change").alias("whole")))
+    others = F.col("size") - F.col("reached")
+    found = (own.join(whole, ["campaign_id", "group"]).join(sizes, "group").where(others > 0)
+             .withColumn("others", F.col("reached") * (F.col("whole") - F.col("own")) / others)
+             .groupBy("campaign_id").agg(F.sum("reached").cast("long").alias("reached"), (F.sum("own") / F.sum("reached")).alias("reached_change"),
+                                         (F.sum("others") / F.sum("reached")).alias("control_change")))
+    uplift = F.col("reached_change") - F.col("control_change")
+    return (campaigns.select("campaign_id").join(found, "campaign_id", "left")
+            .select("campaign_id", F.coalesce("reached", F.lit(0)).alias("reached"), "reached_change", "control_change",
+                    uplift.alias("uplift"), (uplift * F.col("reached")).alias("extra_purchases")))
+
+
 # Independent SQL (DuckDB), which lists all pairs.
 _EXPOSURES = """WITH p AS (SELECT DISTINCT * FROM purchases),
 e AS (SELECT customer_id, campaign_id, min(contacted_at) AS reached_at FROM campaign_contacts
@@ -149,3 +199,20 @@ SELECT k.campaign_id, coalesce(customers, 0)::BIGINT AS customers, coalesce(befo
        CASE WHEN end_date >= start_date THEN coalesce(during, 0) / (end_date - start_date + 1) END AS during_per_day,
        coalesce(after, 0) / 14 AS after_per_day, (after - before) / nullif(before, 0) * 100 AS change_pct
 FROM campaigns k LEFT JOIN s USING (campaign_id) LEFT JOIN c USING (campaign_id)"""
+
+CAMPAIGN_UPLIFT_SQL = """WITH p AS (SELECT DISTINCT * FROM purchases),
+d AS (SELECT customer_id, CASE WHEN regexp_full_match(substr(transaction_date, 1, 10), '\\d{4}-\\d{2}-\\d{2}')
+                               THEN try_strptime(substr(transaction_date, 1, 10), '%Y-%m-%d')::DATE END AS day FROM p),
+g AS (SELECT customer_id, lower(trim(segment)) || discount_affinity_label AS grp FROM customers
+      WHERE lower(trim(segment)) IN ('premium', 'regular', 'budget') AND discount_affinity_label IN ('Healthy', 'At-Risk', 'Addicted')),
+m AS (SELECT k.campaign_id, customer_id, grp,
+             (campaign_id, customer_id) IN (SELECT (campaign_id, customer_id) FROM campaign_contacts WHERE customer_id IS NOT NULL) AS reached
+      FROM campaigns k, g),
+b AS (SELECT campaign_id, customer_id, count(*) FILTER (WHERE day >= start_date) - count(*) FILTER (WHERE day < start_date) AS change
+      FROM campaigns JOIN d ON day BETWEEN start_date - (end_date - start_date + 1)::INTEGER AND end_date AND end_date >= start_date GROUP BY 1, 2),
+c AS (SELECT m.*, coalesce(change, 0) AS change FROM m LEFT JOIN b USING (campaign_id, customer_id)),
+o AS (SELECT campaign_id, grp, avg(change) AS others FROM c WHERE NOT reached GROUP BY 1, 2),
+r AS (SELECT campaign_id, count(*) AS reached, avg(change) AS rc, avg(others) AS cc FROM c JOIN o USING (campaign_id, grp) WHERE reached GROUP BY 1)
+SELECT campaign_id, coalesce(reached, 0)::BIGINT AS reached, rc AS reached_change, cc AS control_change, rc - cc AS uplift,
+       (rc - cc) * reached AS extra_purchases
+FROM campaigns LEFT JOIN r USING (campaign_id)"""

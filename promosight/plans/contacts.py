@@ -29,3 +29,7 @@ def contact_fatigue_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_pull_forward(spark: SparkSession, data_dir: str, days: int = 14) -> DataFrame:
     return ct.campaign_pull_forward(*(read_table(spark, data_dir, t) for t in ("campaign_contacts", "campaigns", "purchases")), days)
+
+
+def campaign_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ct.campaign_uplift(*(read_table(spark, data_dir, t) for t in ("campaign_contacts", "campaigns", "customers", "purchases")))

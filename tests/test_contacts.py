@@ -16,6 +16,7 @@ from tests.conftest import duck_for
 CASES = {
     "campaign_overlap": (ct.CAMPAIGN_OVERLAP_SQL, ["exposure_type"]),
     "contact_fatigue_curve": (ct.CONTACT_FATIGUE_CURVE_SQL, ["campaign_type", "exposure_no"]),
+    "campaign_uplift": (ct.CAMPAIGN_UPLIFT_SQL, ["campaign_id"]),
     "campaign_pull_forward": (ct.CAMPAIGN_PULL_FORWARD_SQL, ["campaign_id"]),
 }
 
