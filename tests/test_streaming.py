@@ -114,20 +114,48 @@ def test_batch_ingest_rerun_adds_nothing(spark, sf0001):
 
 
 @pytest.mark.parametrize("name", ["stream_daily_promo_share", "stream_campaign_conversion",
-                                  "stream_customer_features", "stream_monthly_revenue_split"])
+                                  "stream_customer_features", "stream_monthly_revenue_split", "stream_campaign_response"])
 def test_stream_jobs_match_sql(spark, sf001, duck001, name):
     from promosight.plans import streams
     from tests.compare import assert_matches_sql
     sql = {"stream_daily_promo_share": feeds.STREAM_DAILY_PROMO_SHARE_SQL,
            "stream_campaign_conversion": feeds.STREAM_CAMPAIGN_CONVERSION_SQL,
            "stream_customer_features": feeds.STREAM_CUSTOMER_FEATURES_SQL,
+           "stream_campaign_response": feeds.STREAM_CAMPAIGN_RESPONSE_SQL,
            "stream_monthly_revenue_split": ov.MONTHLY_REVENUE_SPLIT_SQL}[name]
     keys = {"stream_daily_promo_share": ["day"], "stream_campaign_conversion": ["campaign_id"],
-            "stream_customer_features": ["customer_id"], "stream_monthly_revenue_split": ["month"]}[name]
+            "stream_customer_features": ["customer_id"], "stream_monthly_revenue_split": ["month"],
+            "stream_campaign_response": ["campaign_id", "days_after"]}[name]
     # Values rounded to 4 places can sit on a rounding tie that the engines break differently.
     assert_matches_sql(getattr(streams, name)(spark, sf001), duck001, sql, keys, rel=1e-9, abs_tol=1.01e-4)
 
 
+def test_campaign_response_revised_by_late_rows(spark, landing):
+    """A purchase before its contact, then a copy of it, an earlier contact and an earlier purchase after a restart."""
+    t = dt.datetime
+    bought, sent = f"{landing}/purchases", f"{landing}/contacts"
+
+    def buy(name, *rows):
+        land(spark, bought, [(i, customer, 1, "K1", day, 5.0, 1.0, 0.0, True, False, None, 0, t(2024, 5, 1)) for i, customer, day in rows], name)
+
+    def contact(name, *rows):
+        spark.createDataFrame([(i, "K1", customer, at) for i, customer, at in rows],
+                              "contact_id long, campaign_id string, customer_id long, contacted_at timestamp").write.parquet(f"{sent}/{name}")
+
+    def run():
+        feeds.start_campaign_response(feeds.contacts_source(spark, sent + "/*", 1), feeds.purchases_source(spark, bought + "/*", 1),
+                                      f"{landing}/out", f"{landing}/ckpt", buckets=2).awaitTermination()
+        found = feeds.read_campaign_response(spark, f"{landing}/out", spark.createDataFrame([("K1",), ("K2",)], "campaign_id string"), days=3)
+        return {r.days_after: (r.exposures, r.responders, r.responded_pct) for r in found.collect()}
+
+    buy("f1", ("a", 1, "2024-03-05"), ("b", 3, "2024-03-05"), ("c", None, "2024-03-05"))
+    contact("f1", (1, 1, t(2024, 3, 3, 23)), (2, 2, t(2024, 3, 3)))
+    assert run() == {0: (2, 0, 0.0), 1: (2, 0, 0.0), 2: (2, 1, 50.0), 3: (2, 0, 50.0)}
+    buy("f2", ("a", 1, "2024-03-05"), ("d", 2, "2024-03-03 10:00:00"), ("e", 2, "no date"))
+    contact("f2", (3, 1, t(2024, 3, 2, 1)), (4, None, t(2024, 3, 2)))
+    assert run() == {0: (2, 1, 50.0), 1: (2, 0, 50.0), 2: (2, 0, 50.0), 3: (2, 1, 100.0)}
+
+
 def test_score_lookups_dedupe_and_found(spark, landing):
     from promosight.sources.tables import SCORE_REQUESTS
     t = dt.datetime
