@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promosight.llm.shared import BROADCAST_ROWS
+from promosight.llm.shared import broadcast_bounded
 from promosight.session import materialize, work_path
 
 _SEPARATOR = gzip.compress(b"", mtime=0)
@@ -56,9 +56,7 @@ def write_archive(pages: DataFrame, path: str, min_bytes: int = 0, chunk: int =
     others refer to it. The list of repeated payloads is stored first: a short one goes to all executors, so that no
     page is shuffled; a longer one is joined by two plain shuffles, of which adaptive execution splits a frequent payload's.
     """
-    repeated = materialize(repeated_payloads(pages, min_bytes))
-    if repeated.count() <= BROADCAST_ROWS:
-        repeated = F.broadcast(repeated)
+    repeated = broadcast_bounded(materialize(repeated_payloads(pages, min_bytes)))
     rows = (pages.select("page_id", "url", "html", _payload_digest()).join(repeated, "hex", "left")
             .select("page_id", "url", "html", F.when(~F.col("first").eqNullSafe(F.col("page_id")), F.col("first")).alias("refers_to")))
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from promosight.llm.shared import broadcast_bounded
 from promosight.session import materialize
 
 
@@ -51,12 +52,12 @@ def remove_repeated_lines(documents: DataFrame, min_words: int = 8, id_column: s
     order = Window.partitionBy("key", "id").orderBy("line.start")
     after = [F.lead("line", k).over(order).alias(f"after{k}") for k in range(1, min_words)]
     before = [F.lag("line", k).over(order).alias(f"before{k}") for k in range(1, min_words)]
-    runs = (data.select("id", "key", "line", *after, *before)
-            .select("id", "key", F.explode(F.array(*_shortest_runs(min_words))).alias("run"))
-            .where("run is not null").select("id", "key", "run.*"))
+    runs = materialize(data.select("id", "key", "line", *after, *before)
+                       .select("id", "key", F.explode(F.array(*_shortest_runs(min_words))).alias("run"))
+                       .where("run is not null").select("id", "key", "run.*"))
     place = F.struct("id", "key", "start")
     first = runs.groupBy("name").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last").select("name", "first")
-    later = runs.join(first, "name").where(place != F.col("first")).select("key", F.explode(F.sequence("start", "end")).alias("at"))
+    later = runs.join(broadcast_bounded(materialize(first)), "name").where(place != F.col("first")).select("key", F.explode(F.sequence("start", "end")).alias("at"))
     removed = materialize(later.groupBy("key").agg(F.collect_set("at").alias("removed")))
     own = "__lines_key"
     joined = (documents.withColumn(own, F.xxhash64(id_column, "text"))

@@ -17,15 +17,20 @@ def keep_listed(rows: DataFrame, listed: DataFrame, column: str) -> DataFrame:
     A short list is sent to all executors, so that ``rows`` need not be
     shuffled; a longer one is joined by shuffling both sides.
     """
-    return rows.join(_sent(listed), column, "left_semi")
+    return rows.join(broadcast_bounded(listed), column, "left_semi")
 
 
 def drop_listed(rows: DataFrame, listed: DataFrame, column: str) -> DataFrame:
     """The rows whose ``column`` is null or not in ``listed``, joined as in :func:`keep_listed`."""
-    return rows.join(_sent(listed), column, "left_anti")
+    return rows.join(broadcast_bounded(listed), column, "left_anti")
 
 
-def _sent(listed: DataFrame) -> DataFrame:
+def broadcast_bounded(listed: DataFrame) -> DataFrame:
+    """A saved table, to be sent to every executor if it is short.
+
+    A longer one is joined by two plain shuffles. As neither side is then aggregated in the
+    join's own stage, adaptive execution can split the rows of a frequent key.
+    """
     return F.broadcast(listed) if listed.count() <= BROADCAST_ROWS else listed
 
 

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from promosight.llm.shared import connected_components, keep_listed
+from promosight.llm.shared import broadcast_bounded, connected_components, keep_listed
 from promosight.llm.words import gram_hashes, mix, split_words
 from promosight.session import materialize
 
@@ -238,7 +238,7 @@ def similar_groups(documents: DataFrame, size: int = 5, percent: int = 80, id_co
     """
     profile = materialize(_profiles(documents, size, id_column))
     sets = (profile.where(F.col("set").isNotNull() & F.col(id_column).isNotNull())
-            .groupBy("set").agg(F.min(id_column).alias("first"), F.first("n_shingles").alias("n_shingles")))
+            .groupBy("set").agg(F.min(id_column).alias("first"), F.max(id_column).alias("last"), F.first("n_shingles").alias("n_shingles")))
     left = materialize(sets.join(_without_partner(documents, sets, size, percent), "set", "left_anti"))
     texts = keep_listed(documents.select(F.col(id_column).alias("first"), "text"), left.select("first").distinct(), "first")
     rows = materialize(_set_rows(texts, size).dropDuplicates(["set"]))
@@ -246,5 +246,7 @@ def similar_groups(documents: DataFrame, size: int = 5, percent: int = 80, id_co
     named = sets.join(groups, sets["set"] == groups["node"]).select("set", "first", "component")
     lowest = named.groupBy("component").agg(F.min("first").alias("component_id"))
     named = named.join(lowest, "component").select("set", "component_id")
-    return (profile.join(sets.select("set", "first"), "set", "left").join(named, "set", "left")
-            .select(id_column, "n_shingles", F.when(F.col(id_column).isNotNull(), F.coalesce("component_id", "first", id_column)).alias("component_id")))
+    shared = (sets.join(named, "set", "left").where("component_id is not null or first <> last")
+              .select("set", F.coalesce("component_id", "first").alias("component_id")))
+    return (profile.join(broadcast_bounded(materialize(shared)), "set", "left")
+            .select(id_column, "n_shingles", F.when(F.col(id_column).isNotNull(), F.coalesce("component_id", id_column)).alias("component_id")))
