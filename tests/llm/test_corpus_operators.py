@@ -20,6 +20,7 @@ from promosight.llm import (
     packing,
     page_archive,
     personal_data,
+    queries,
     repeated_lines,
     repeated_passages,
     similar_texts,
@@ -340,6 +341,14 @@ def test_long_runs_of_digits_are_handed_on_in_pieces():
     assert sum(1 for _ in found) > 10_000
 
 
+def test_personal_data_is_counted_by_kind(spark, tmp_path):
+    """The order of the kinds in a text doesn't matter. All addresses and numbers are made up."""
+    rows = [(1, "+49 30 1234567, a@b.example"), (2, "8.8.8.8 then 9.9.9.9 then 7.7.7.7"), (3, "4111111111111111"), (4, None), (5, "0" * 5000 + "1.2.3.4")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone) for r in queries.document_personal_data(spark, str(tmp_path)).collect()}
+    assert got == {1: (1, 0, 0, 1), 2: (0, 3, 0, 0), 3: (0, 0, 1, 0), 4: (0, 0, 0, 0), 5: (0, 1, 0, 0)}
+
+
 def test_personal_data_rows(spark):
     rows = [(i, f"write to a{i}@example.com or 10.0.0.{i} now, not 300.1.1.{i}") for i in range(60)] + [(60, None), (60, "")]
     got = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
