@@ -236,6 +236,19 @@ def test_vector_links_equal_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i, *_ in odd)
 
 
+def test_vectors_are_stored_once_and_linked_across_blocks(spark):
+    rnd, n = np.random.default_rng(2), 3 * near_vectors.BLOCK
+    values = rnd.normal(size=(n, 12))
+    values[n // 2:n // 2 + 900] = values[:900] + rnd.normal(size=(900, 12)) * 0.1
+    vectors = spark.createDataFrame([(i, [float(x) for x in v], "ab"[i % 7 == 0]) for i, v in enumerate(values)], "vec_id long, embedding array<double>, label string")
+    blocks = near_vectors._blocks(vectors.selectExpr("vec_id id", "label", "embedding v", "12 width"), {12: near_vectors.unit(values[:8])})
+    assert sorted(i for r in blocks.collect() for i in np.frombuffer(r.ids, np.int64)) == list(range(n))
+    unit, label = near_vectors.unit(values), np.arange(n) % 7 == 0
+    linked = (unit @ unit.T >= 0.98) & (label[:, None] == label)
+    assert linked.sum() > n + 500
+    assert {r.vec_id: r.n_links for r in near_vectors.link_vectors(vectors).collect()} == dict(enumerate(linked.sum(axis=1) - 1))
+
+
 def test_vectors_of_every_length_are_linked(spark):
     rows = [(i, [1.0 + i % 2 * 1e-3] * (3 + i // 4), 0) for i in range(12)] + [(20, [1.0, -1.0], 0), (21, [1.0, -1.0], 1), (22, [2.0, -2.0], 0)]
     got = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors.link_vectors(
