@@ -442,7 +442,11 @@ def test_no_text_is_toxic_without_labels_of_both_classes(spark, labels):
 
 
 def test_toxicity_sample_is_bounded(spark):
-    documents = spark.createDataFrame([(i, "x" * 100) for i in range(500)], "doc_id long, text string")
+    """All labelled texts outside fold 0 are learnt from; what is bounded is the model, by the share of texts that a word must be in."""
+    documents = spark.createDataFrame([(i, f"common word{i // 10}") for i in range(30_000)], "doc_id long, text string")
     labels = documents.selectExpr("doc_id", "CAST(doc_id % 2 AS int) AS toxic")
-    size = toxicity.ModelSize(training_texts=100, calibration_texts=50, sample_bytes=12_000)
-    assert toxicity.labelled_texts(documents, labels, size, "doc_id").count() == 120
+    folds = Counter(zlib.crc32(str(i).encode()) % 5 for i in range(30_000))
+    sample = toxicity.labelled_texts(documents, labels, "doc_id")
+    assert {r.training: r["count"] for r in sample.groupBy("training").count().collect()} == {True: folds[1] + folds[2] + folds[3], False: folds[4]}
+    sizes = [len(toxicity.fit_models(sample, toxicity.ModelSize(least_share=share)).levels[1][0]) for share in (1 / 8000, 1 / 1000)]
+    assert sizes[0] > 2000 and sizes[1] == 1
