@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,8 +52,15 @@ def orphan_keys(facts: DataFrame, customers: DataFrame, products: DataFrame, cam
 _RULE_ROW = "__purchases__"
 
 
+def gather_copies(purchases: DataFrame, columns: list[str], task_rows: int) -> DataFrame:
+    """The ``columns`` of purchases, equal rows in one task where the session's shuffle partitions would hold more than ``task_rows`` each."""
+    rows, tasks = purchases.select(*columns), ceil(purchases.count() / task_rows)
+    usual = int(purchases.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, *columns) if tasks > usual else rows
+
+
 def purchase_quality_report(purchases: DataFrame, customers: DataFrame, products: DataFrame,
-                            campaigns: DataFrame, late_after_days: int = 7) -> DataFrame:
+                            campaigns: DataFrame, late_after_days: int = 7, task_rows: int = 250_000) -> DataFrame:
     """Rows failing each of nine rules; every rule is reported, with 0 when none fail.
 
     ``repeated_row`` counts rows repeating an earlier ``transaction_id``; the
@@ -61,11 +70,12 @@ def purchase_quality_report(purchases: DataFrame, customers: DataFrame, products
     One pass: grouping identical rows counts deliveries per purchase; each
     purchase then becomes one rule row plus one row per non-null key, all
     summed in a single aggregate; an anti-join against the dimension keys keeps
-    the rule row (it has no key) and the orphan keys.
+    the rule row (it has no key) and the orphan keys. Each task groups about ``task_rows`` purchases at most,
+    so that its memory does not grow with the table.
     """
     cols = ["transaction_id", "customer_id", "product_id", "campaign_id", "transaction_date", "revenue",
             "discount_pct", "loaded_at"]
-    facts = purchases.groupBy(*cols).agg(F.count(F.lit(1)).alias("deliveries"))
+    facts = gather_copies(purchases, cols, task_rows).groupBy(*cols).agg(F.count(F.lit(1)).alias("deliveries"))
     d = purchase_date("transaction_date")
     late = F.col("loaded_at") > F.date_add(d, late_after_days + 1).cast("timestamp")
     rule_flags = {

@@ -65,3 +65,11 @@ def test_late_arrival_on_hand_rows(spark):
     jan3, jan4 = out[dt.date(2024, 1, 3)], out[dt.date(2024, 1, 4)]
     assert (jan3.rows, jan3.purchases, jan3.late_rows, jan3.max_lateness_days) == (3, 2, 1, 3)
     assert (jan4.rows, jan4.purchases, jan4.late_rows, jan4.max_lateness_days) == (1, 1, 0, None)
+
+
+def test_tasks_hold_a_bounded_number_of_purchases(spark):
+    """More purchases are dealt to more tasks than the session's shuffle partitions; copies stay together."""
+    rows = spark.range(40_000).selectExpr("id % 20000 AS transaction_id", "1 AS customer_id")
+    dealt = qa.gather_copies(rows, ["transaction_id"], task_rows=1000).rdd.glom().map(lambda own: [r.transaction_id for r in own]).collect()
+    assert len(dealt) == 40 and max(map(len, dealt)) < 1500
+    assert sum(len(set(own)) for own in dealt) == 20_000
