@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from math import ceil
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promosight.functions import purchase_date
-from promosight.operators.curation import distinct_purchases
+from promosight.operators.curation import distinct_purchases, gather_copies
 
 QUALITY_RULES = ("repeated_row", "bad_date", "null_revenue", "discount_out_of_range", "null_customer",
                  "unknown_customer", "unknown_product", "unknown_campaign", "late_load")
@@ -52,13 +50,6 @@ def orphan_keys(facts: DataFrame, customers: DataFrame, products: DataFrame, cam
 _RULE_ROW = "__purchases__"
 
 
-def gather_copies(purchases: DataFrame, columns: list[str], task_rows: int) -> DataFrame:
-    """The ``columns`` of purchases, equal rows in one task where the session's shuffle partitions would hold more than ``task_rows`` each."""
-    rows, tasks = purchases.select(*columns), ceil(purchases.count() / task_rows)
-    usual = int(purchases.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(tasks, *columns) if tasks > usual else rows
-
-
 def purchase_quality_report(purchases: DataFrame, customers: DataFrame, products: DataFrame,
                             campaigns: DataFrame, late_after_days: int = 7, task_rows: int = 250_000) -> DataFrame:
     """Rows failing each of nine rules; every rule is reported, with 0 when none fail.
@@ -75,7 +66,7 @@ def purchase_quality_report(purchases: DataFrame, customers: DataFrame, products
     """
     cols = ["transaction_id", "customer_id", "product_id", "campaign_id", "transaction_date", "revenue",
             "discount_pct", "loaded_at"]
-    facts = gather_copies(purchases, cols, task_rows).groupBy(*cols).agg(F.count(F.lit(1)).alias("deliveries"))
+    facts = gather_copies(purchases.select(*cols), cols, task_rows).groupBy(*cols).agg(F.count(F.lit(1)).alias("deliveries"))
     d = purchase_date("transaction_date")
     late = F.col("loaded_at") > F.date_add(d, late_after_days + 1).cast("timestamp")
     rule_flags = {

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from promosight.operators import quality as qa
+from promosight.operators.curation import curate_purchases
 from promosight.plans import quality as jobs
+from promosight.sources.tables import PURCHASES
 from tests.compare import assert_matches_sql
 
 CASES = [
@@ -73,3 +76,14 @@ def test_tasks_hold_a_bounded_number_of_purchases(spark):
     dealt = qa.gather_copies(rows, ["transaction_id"], task_rows=1000).rdd.glom().map(lambda own: [r.transaction_id for r in own]).collect()
     assert len(dealt) == 40 and max(map(len, dealt)) < 1500
     assert sum(len(set(own)) for own in dealt) == 20_000
+
+
+def test_curation_tasks_hold_a_bounded_number_of_purchases(spark):
+    """Made-up purchases, each delivered twice: more of them go to more tasks, and the earliest delivery stays."""
+    given = {"transaction_id": F.expr("string(id % 20000)"), "transaction_date": F.lit("2024-01-05"), "revenue": F.lit(1.0),
+             "loaded_at": F.expr("timestamp_seconds(id)")}
+    rows = spark.range(40_000).select(*[given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in PURCHASES]).localCheckpoint()
+    valid, bad = curate_purchases(rows, task_rows=1000)
+    own = valid.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.max("loaded_at").cast("long").alias("last")).collect()
+    assert len(own) == 40 and max(r.n for r in own) < 750 and sum(r.n for r in own) == 20_000
+    assert max(r.last for r in own) < 20_000 and bad.isEmpty()
